@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import empty_array, month_of
 from marquee.operators import cumulative, rollups
-from marquee.sources.feeds import read_film_feed
+from marquee.sources.feeds import FILM_FIELDS, parse_lines, split_feed_lines
 from marquee.streaming.sinks import replace_partitions
 
 # Order of "first row": event day, then arrival, file, line and position in the line.
@@ -83,14 +83,14 @@ class FilmBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = parse_lines(batch).persist()
         try:
             self._process(spark, batch, batch_id)
         finally:
             batch.unpersist()
 
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        rows, quarantine = read_film_feed(batch)
+        rows, quarantine = split_feed_lines(batch, FILM_FIELDS, batch)
         replace_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), self.path("quarantine"), ["batch_id"])
         partials = film_month_partials(rollups.valid_sales(rows)).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(partials, self.path("_film_month_log"), ["month", "batch_id"])

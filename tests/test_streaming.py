@@ -143,10 +143,11 @@ def test_running_totals_resume_from_state(spark, workdir):
     got = current_totals(spark, out, "film_totals").where("movie_name = 'A'").first()
     assert (got["total_box"], got["online_box"], got["month"]) == (100 + 50 + 30 + 30, 40 + 50 + 5 + 5, "2018-12")
     changes = spark.read.parquet(f"{out}/film_totals")
-    # Every micro-batch emits only the films that received valid input in it: the late
-    # file's C row has a negative online amount, so only B changes.
+    # Every micro-batch emits only the films that received valid input in it. The last batch
+    # reads the last two deliveries: A's row there has online above total and C's a negative
+    # online amount, so only E and B change.
     last_batch = changes.agg(F.max("batch_id")).first()[0]
-    assert {r["movie_name"] for r in changes.where(F.col("batch_id") == last_batch).collect()} == {"B"}
+    assert {r["movie_name"] for r in changes.where(F.col("batch_id") == last_batch).collect()} == {"B", "E"}
 
 
 def test_area_stream_counts_every_object(spark, workdir):
