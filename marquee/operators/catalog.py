@@ -123,3 +123,8 @@ def attach_rating(earning_titles: DataFrame, catalog: DataFrame) -> DataFrame:
     return earning_titles.join(first, "movie_name", "left").select(
         "movie_name", "rate", F.coalesce("_hit", F.lit(False)).alias("in_catalog")
     )
+
+
+def project_catalog(catalog_rows: DataFrame) -> DataFrame:
+    """The catalogue columns kept for listings: title, directors, casts, rate and url."""
+    return catalog_rows.select("title", "directors", "casts", "rate", "url")

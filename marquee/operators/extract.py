@@ -211,3 +211,13 @@ def lifetime_box(payloads: DataFrame) -> DataFrame:
     return cards.where(F.regexp_like(F.coalesce("amount", F.lit("")), F.lit("[0-9]"))).select(
         "name", amount_from_text(F.col("amount")).alias("total_box")
     )
+
+
+def market_day_records(payloads: DataFrame) -> DataFrame:
+    """One record per day combining the ranking, summary, origin mix and genre mix responses (as JSON text)."""
+    parts = {"ranking": "data_movie", "summary": "data_total", "origin_mix": "data_location", "genre_mix": "data_tag"}
+    records = None
+    for kind, col in parts.items():
+        part = _data_per_day(payloads, kind, col)
+        records = part if records is None else records.join(part, "time", "full_outer")
+    return records

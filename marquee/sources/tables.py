@@ -23,3 +23,13 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read JSON-lines documents with a declared schema (no inference pass over the data)."""
+    return spark.read.schema(schema).json(path)
+
+
+def write_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write rows as JSON-lines documents, one file per partition."""
+    df.write.mode(mode).json(path)
