@@ -85,3 +85,8 @@ def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
     out = f"{scratch_path(spark, 'catalog')}/movie_catalog"
     write_table(merged, out)
     return spark.read.parquet(out)
+
+
+def market_day_records(spark: SparkSession, root: str) -> DataFrame:
+    """One record per day with the ranking, summary, origin mix and genre mix responses' data."""
+    return extract.market_day_records(_payloads(spark, root))
