@@ -2,7 +2,7 @@
 
 Objects without a day or province cannot be placed and are quarantined with
 unparsable lines. Like the film job, each micro-batch logs partial sums per
-(province, month) and replaces the touched months of ``area_box``.
+(province, month) and replaces the touched years of ``area_box``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import month_of
 from marquee.sources.feeds import read_area_feed
-from marquee.streaming.film_job import month_filter, touched_months
+from marquee.streaming.film_job import PARTITION, touched_years, with_year, year_filter
 from marquee.streaming.sinks import replace_partitions
 
 FIRST_ROW_ORDER = ("time", "arrived", "file", "line", "pos")
@@ -42,18 +42,19 @@ class AreaBatchWriter:
                 F.min(key).alias("first_key"),
                 F.min_by("province_id", key).alias("province_id"),
             )
+            .transform(with_year)
             .withColumn("batch_id", F.lit(batch_id))
         )
-        replace_partitions(partials, f"{self.out}/_area_log", ["month", "batch_id"])
-        months = touched_months(partials)
-        if not months:
+        replace_partitions(partials, f"{self.out}/_area_log", [PARTITION, "batch_id"])
+        years = touched_years(partials)
+        if not years:
             return
-        log = spark.read.parquet(f"{self.out}/_area_log").where(month_filter(months))
+        log = spark.read.parquet(f"{self.out}/_area_log").where(year_filter(years))
         area_box = log.groupBy("province", "month").agg(
             F.min_by("province_id", "first_key").alias("province_id"),
             F.sum("total_month_box").alias("total_month_box"),
         ).select("province", "month", F.coalesce("province_id", F.lit(0)).alias("province_id"), "total_month_box")
-        replace_partitions(area_box, f"{self.out}/area_box", ["month"])
+        replace_partitions(with_year(area_box), f"{self.out}/area_box", [PARTITION])
 
 
 def run_area_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):

@@ -4,14 +4,18 @@ The stream itself is stateless. For each micro-batch the job
 
 1. parses the batch's feed lines, writing unparsable lines to ``quarantine``;
 2. writes the batch's film-month partial sums (with the ordering key of each
-   film-month's first row) to a log partitioned by month and batch;
-3. re-aggregates the log for the months the batch touched and replaces those
-   months in the monthly tables (film, market, genre, origin, top three);
-4. restates the running-total tables from the earliest touched month onward,
+   film-month's first row) to a log partitioned by year and batch;
+3. re-aggregates the log for the years the batch touched and replaces those
+   years in the monthly tables (film, market, genre, origin, top three);
+4. restates the running-total tables from the earliest touched year onward,
    so a late file corrects every later cumulative row.
 
-Each step replaces whole partitions, so a retried batch is idempotent, and
-the file source's checkpoint lets a stopped job resume where it left off.
+Tables are partitioned by year rather than month: a delivery normally
+touches one or two months, and restating their whole year costs little,
+while a backfill of many months commits a handful of partitions instead of
+hundreds. Each step replaces whole partitions, so a retried batch is
+idempotent, and the file source's checkpoint lets a stopped job resume where
+it left off.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import empty_array, month_of
+from marquee.functions import empty_array, month_of, year_of
 from marquee.operators import cumulative, rollups
 from marquee.sources.feeds import FILM_FIELDS, parse_lines, split_feed_lines
 from marquee.streaming.sinks import replace_partitions
@@ -60,16 +64,26 @@ def merge_partials(partials: DataFrame) -> DataFrame:
     ).select("movie_name", "month", "total_box", "online_box", "attrs.*")
 
 
-def touched_months(partials: DataFrame) -> list:
-    """Months present in a batch (bounded by the calendar months the batch spans); null sorts last."""
-    months = [r["month"] for r in partials.select("month").distinct().collect()]
-    return sorted(months, key=lambda m: (m is None, m or ""))
+PARTITION = "year"
 
 
-def month_filter(months: list) -> F.Column:
-    dated = [m for m in months if m is not None]
-    cond = F.col("month").isin(dated)
-    return cond | F.col("month").isNull() if None in months else cond
+def with_year(df: DataFrame) -> DataFrame:
+    """Add the partition column: the year of ``month``."""
+    return df.withColumn(PARTITION, year_of("month"))
+
+
+def touched_years(partials: DataFrame) -> list:
+    """Years present in a batch (a handful: the calendar years the batch spans); null sorts last."""
+    years = [r[PARTITION] for r in partials.select(PARTITION).distinct().collect()]
+    return sorted(years, key=lambda y: (y is None, y or ""))
+
+
+def year_filter(years: list, since: bool = False) -> F.Column:
+    """Rows of the given years, or with ``since`` of the earliest of them and every later year."""
+    col = F.col(PARTITION)
+    dated = [y for y in years if y is not None]
+    cond = (col >= dated[0]) if since and dated else col.isin(dated)
+    return cond | col.isNull() if None in years else cond
 
 
 class FilmBatchWriter:
@@ -92,23 +106,23 @@ class FilmBatchWriter:
     def _process(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         rows, quarantine = split_feed_lines(batch, FILM_FIELDS, batch)
         replace_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), self.path("quarantine"), ["batch_id"])
-        partials = film_month_partials(rollups.valid_sales(rows)).withColumn("batch_id", F.lit(batch_id))
-        replace_partitions(partials, self.path("_film_month_log"), ["month", "batch_id"])
-        # The touched months: at most one per calendar month in the batch.
-        months = touched_months(partials)
-        if not months:
+        partials = with_year(film_month_partials(rollups.valid_sales(rows))).withColumn("batch_id", F.lit(batch_id))
+        replace_partitions(partials, self.path("_film_month_log"), [PARTITION, "batch_id"])
+        years = touched_years(partials)
+        if not years:
             return
-        log = spark.read.parquet(self.path("_film_month_log")).where(month_filter(months))
-        film_months = merge_partials(log)
-        replace_partitions(film_months, self.path("film_box_per_month"), ["month"])
-        touched = spark.read.parquet(self.path("film_box_per_month")).where(month_filter(months))
-        replace_partitions(rollups.market_month(touched), self.path("total_box"), ["month"])
-        replace_partitions(rollups.genre_month(touched), self.path("type_box"), ["month"])
-        replace_partitions(rollups.origin_share(touched), self.path("location_box"), ["month"])
-        replace_partitions(rollups.top_three_concentration(touched), self.path("box_top3_per_month"), ["month"])
-        history = spark.read.parquet(self.path("film_box_per_month"))
-        dated = [m for m in months if m is not None]
-        since = (F.col("month") >= dated[0]) if dated else F.col("month").isNull()
+        log = spark.read.parquet(self.path("_film_month_log")).where(year_filter(years))
+        replace_partitions(with_year(merge_partials(log)), self.path("film_box_per_month"), [PARTITION])
+        touched = spark.read.parquet(self.path("film_box_per_month")).where(year_filter(years)).drop(PARTITION)
+        monthly = {
+            "total_box": rollups.market_month(touched),
+            "type_box": rollups.genre_month(touched),
+            "location_box": rollups.origin_share(touched),
+            "box_top3_per_month": rollups.top_three_concentration(touched),
+        }
+        for table, df in monthly.items():
+            replace_partitions(with_year(df), self.path(table), [PARTITION])
+        history = spark.read.parquet(self.path("film_box_per_month")).drop(PARTITION)
         restated = {
             "film_box": cumulative.film_cumulative(history),
             "actor_box": cumulative.actor_year_to_date(history),
@@ -116,7 +130,7 @@ class FilmBatchWriter:
             "uptonow_box_per_actor_per_type": cumulative.actor_genre_cumulative(history),
         }
         for table, df in restated.items():
-            replace_partitions(df.where(since), self.path(table), ["month"])
+            replace_partitions(with_year(df).where(year_filter(years, since=True)), self.path(table), [PARTITION])
 
 
 def run_film_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,
