@@ -57,15 +57,37 @@ def with_title_key(df: DataFrame, name_col: str, aliases, stops, aliased_col: st
 
 
 def cumulative_to_daily(observations: DataFrame, name_col: str = "movie_name",
-                        order_cols: tuple[str, ...] = ("snap_day", "snap_id", "pos")) -> DataFrame:
+                        order_cols: tuple[str, ...] = ("snap_day", "snap_id", "pos"),
+                        block: F.Column | None = None) -> DataFrame:
     """Daily amounts from cumulative ones: each observation minus the previous one of the same film.
 
     The first observation keeps its whole value; drops (negative results) and
     repeats (zeros) stay, so the daily amounts always sum to the last value.
+
+    A much-reported title must not land in one task, so the series is cut into
+    blocks (by default the month of the first ordering column, which must be a
+    ``yyyyMMdd`` or ``yyyy-MM-dd`` day): differences are taken within each
+    (film, block), and the first observation of a block is differenced against
+    the last observation of the film's previous block, found from one summary
+    row per (film, block).
     """
-    w = Window.partitionBy(name_col).orderBy(*order_cols)
-    prev = F.lag("cumulative_box", 1, 0).over(w)
-    return observations.withColumn("online_box", F.col("cumulative_box") - prev)
+    order = [F.col(c) for c in order_cols]
+    block = block if block is not None else F.substring(F.regexp_replace(order_cols[0], "-", ""), 1, 6)
+    obs = observations.withColumn("_block", block)
+    local = Window.partitionBy(name_col, "_block").orderBy(*order)
+    obs = obs.withColumn("_prev", F.lag("cumulative_box", 1).over(local)).withColumn(
+        "_first", F.row_number().over(local) == 1
+    )
+    ends = obs.groupBy(name_col, "_block").agg(F.max_by("cumulative_box", F.struct(*order)).alias("_last"))
+    by_block = Window.partitionBy(name_col).orderBy("_block")
+    ends = ends.withColumn("_before", F.lag("_last", 1).over(by_block)).withColumn(
+        "_has_before", F.lag(F.lit(True), 1).over(by_block)
+    )
+    joined = obs.join(ends.select(name_col, "_block", "_before", "_has_before"), [name_col, "_block"], "left")
+    first_prev = F.when(F.col("_has_before"), F.col("_before")).otherwise(F.lit(0))
+    prev = F.when(F.col("_first"), first_prev).otherwise(F.col("_prev"))
+    return joined.withColumn("online_box", F.col("cumulative_box") - prev).drop(
+        "_block", "_prev", "_first", "_before", "_has_before")
 
 
 def market_entries(market_day: DataFrame) -> DataFrame:

@@ -28,3 +28,20 @@ def test_daily_amounts_sum_to_last_cumulative(spark, medium_root):
     last = F.max_by("cumulative_box", F.struct("time", "snap_id", "pos"))
     sums = daily.groupBy("movie_name").agg(F.sum("online_box").alias("s"), last.alias("last"))
     assert sums.where(F.col("s") != F.col("last")).count() == 0
+
+
+def test_differencing_across_blocks_matches_one_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from marquee.operators.reconcile import cumulative_to_daily
+
+    # Made-up observations spanning several months, with a drop, a repeat and a null value.
+    rows = [("A", "20190130", 1, 0, 10), ("A", "20190131", 2, 0, 25), ("A", "20190201", 3, 0, 20),
+            ("A", "20190201", 3, 1, 20), ("A", "20190305", 4, 0, None), ("A", "20190401", 5, 0, 40),
+            ("B", "20190201", 3, 2, 7)]
+    obs = spark.createDataFrame(rows, "movie_name string, snap_day string, snap_id long, pos int, cumulative_box long")
+    got = cumulative_to_daily(obs).select("snap_id", "pos", "online_box")
+    w = Window.partitionBy("movie_name").orderBy("snap_day", "snap_id", "pos")
+    want = obs.select("snap_id", "pos", (F.col("cumulative_box") - F.lag("cumulative_box", 1, 0).over(w)).alias("d"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
