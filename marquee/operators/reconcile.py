@@ -118,23 +118,36 @@ def _keyed_online(online_day: DataFrame, aliases, stops) -> DataFrame:
     return with_title_key(conform_sales(online_day), "name", aliases, stops, "movie_name")
 
 
-def match_flags(online_day: DataFrame, market_day: DataFrame, aliases, stops) -> DataFrame:
-    """Online entries with ``matched``: a same-day market entry has the same non-empty key."""
-    keys = _market_keys(market_day, aliases, stops).select("time", "title_key").distinct()
-    keys = keys.withColumn("matched", F.lit(True))
-    online = _keyed_online(online_day, aliases, stops)
+def keyed_feeds(online_day: DataFrame, market_day: DataFrame, aliases, stops) -> tuple[DataFrame, DataFrame]:
+    """Both feeds flattened with aliased titles and keys: ``(online entries, market entries with a key)``.
+
+    Jobs writing several outputs persist these two frames so the rules run once.
+    """
+    return _keyed_online(online_day, aliases, stops), _market_keys(market_day, aliases, stops)
+
+
+def match_flags_keyed(online: DataFrame, market: DataFrame) -> DataFrame:
+    keys = market.select("time", "title_key").distinct().withColumn("matched", F.lit(True))
     return online.join(keys, ["time", "title_key"], "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
 
 
-def unmatched_titles(online_day: DataFrame, market_day: DataFrame, aliases, stops) -> DataFrame:
-    """Online entries with no same-day market match: raw name, day and cumulative online amount."""
-    keys = _market_keys(market_day, aliases, stops).select("time", "title_key").distinct()
-    online = _keyed_online(online_day, aliases, stops)
+def unmatched_keyed(online: DataFrame, market: DataFrame) -> DataFrame:
+    keys = market.select("time", "title_key").distinct()
     return online.join(keys, ["time", "title_key"], "left_anti").select(
         "name", "time", F.col("cumulative_box").alias("online_box")
     )
 
 
+def match_flags(online_day: DataFrame, market_day: DataFrame, aliases, stops) -> DataFrame:
+    """Online entries with ``matched``: a same-day market entry has the same non-empty key."""
+    return match_flags_keyed(*keyed_feeds(online_day, market_day, aliases, stops))
+
+
+def unmatched_titles(online_day: DataFrame, market_day: DataFrame, aliases, stops) -> DataFrame:
+    """Online entries with no same-day market match: raw name, day and cumulative online amount."""
+    return unmatched_keyed(*keyed_feeds(online_day, market_day, aliases, stops))
+
+
 def match_summary(flags: DataFrame) -> DataFrame:
     """Counts of processed (all), missed and matched online entries."""
     return flags.agg(
@@ -151,7 +164,11 @@ def reconcile_feeds(online_day: DataFrame, market_day: DataFrame, aliases, stops
     ``(day, key)`` before joining, so each online entry meets at most one row
     in each join.
     """
-    market = _market_keys(market_day, aliases, stops)
+    return reconcile_keyed(*keyed_feeds(online_day, market_day, aliases, stops))
+
+
+def reconcile_keyed(online_keyed: DataFrame, market: DataFrame) -> DataFrame:
+    """``reconcile_feeds`` over already keyed feeds."""
     order = F.struct("snap_id", "pos")
     exact = market.groupBy("time", "title_key", F.col("market_aliased").alias("movie_name")).agg(
         F.min_by("box_office", order).alias("exact_box"), F.lit(True).alias("exact_found")
@@ -159,8 +176,7 @@ def reconcile_feeds(online_day: DataFrame, market_day: DataFrame, aliases, stops
     by_key = market.groupBy("time", "title_key").agg(
         F.min_by("box_office", order).alias("key_box"), F.lit(True).alias("key_found")
     )
-    online = cumulative_to_daily(_keyed_online(online_day, aliases, stops).withColumn(
-        "snap_day", F.col("time")))
+    online = cumulative_to_daily(online_keyed.withColumn("snap_day", F.col("time")))
     joined = online.join(exact, ["time", "title_key", "movie_name"], "left").join(by_key, ["time", "title_key"], "left")
     total = F.when(F.col("exact_found"), F.col("exact_box")).when(F.col("key_found"), F.col("key_box"))
     return joined.select(

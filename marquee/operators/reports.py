@@ -105,16 +105,20 @@ def top_films(film_months: DataFrame, n: int = 20) -> DataFrame:
 
 def top_actors(actor_ytd: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` actors with the highest year-to-date revenue among those with input in the newest month."""
-    newest = actor_ytd.select(F.max("month")).scalar()
-    current = actor_ytd.where(F.col("month") == newest)
+    current = newest_month_rows(actor_ytd)
     top = _ranked(current, [F.desc("total_year_box"), F.asc("actor")], n)
     return top.select("rank", "actor", "month", "total_year_box", "online_year_box")
 
 
-def newest_month_rows(df: DataFrame, reference: DataFrame | None = None) -> DataFrame:
-    """Rows of ``df`` in the newest month of ``reference`` (default ``df``)."""
-    newest = (reference if reference is not None else df).select(F.max("month")).scalar()
-    return df.where(F.col("month") == newest)
+def newest_month_rows(df: DataFrame) -> DataFrame:
+    """Rows of ``df`` in its newest month.
+
+    An equi-join with the one-row ``max(month)`` aggregate (broadcast: one row)
+    keeps both sides in one plan, so the input is computed once and its
+    exchange reused.
+    """
+    newest = df.agg(F.max("month").alias("month"))
+    return df.join(F.broadcast(newest), "month").select(*df.columns)
 
 
 def latest_provinces(province_months: DataFrame) -> DataFrame:

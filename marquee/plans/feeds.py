@@ -60,11 +60,17 @@ def run_reconciliation(spark: SparkSession, root: str, out: str) -> dict[str, st
     Outputs replace earlier ones, so a rerun leaves the same tables. Returns
     the written table paths.
     """
-    inputs = _inputs(spark, root)
-    paths = {name: f"{out}/{name}" for name in ("film_daily", "unmatched", "match_summary")}
-    write_table(reconcile.reconcile_feeds(*inputs), paths["film_daily"])
-    write_table(reconcile.unmatched_titles(*inputs), paths["unmatched"])
-    write_table(reconcile.match_summary(reconcile.match_flags(*inputs)), paths["match_summary"])
+    online, market = reconcile.keyed_feeds(*_inputs(spark, root))
+    # The three outputs share the keyed feeds; apply the title rules once and keep the result for the job.
+    online, market = online.persist(), market.persist()
+    try:
+        paths = {name: f"{out}/{name}" for name in ("film_daily", "unmatched", "match_summary")}
+        write_table(reconcile.reconcile_keyed(online, market), paths["film_daily"])
+        write_table(reconcile.unmatched_keyed(online, market), paths["unmatched"])
+        write_table(reconcile.match_summary(reconcile.match_flags_keyed(online, market)), paths["match_summary"])
+    finally:
+        online.unpersist()
+        market.unpersist()
     return paths
 
 
