@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +31,17 @@ def global_ordinal(df: DataFrame, order_cols: Sequence[str], out_col: str, num_p
     spark = df.sparkSession
     order = [group_col, *order_cols] if group_col else list(order_cols)
     parts = num_partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
+    # Range sampling and the checkpoint both read the input; keep it so it is computed once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranged = (
+            source.repartitionByRange(parts, *order)
+            .sortWithinPartitions(*order)
+            .withColumn("_mid", F.monotonically_increasing_id())
+            .checkpoint()
+        )
+    finally:
+        source.unpersist()
     ranged = ranged.withColumn("_pid", F.shiftright("_mid", _PARTITION_SHIFT)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _PARTITION_SHIFT)
     )
