@@ -102,6 +102,7 @@ def title_keys(online_day: DataFrame, market_day: DataFrame, aliases, stops) ->
     titles = (
         online_day.select(F.explode("film_detail.name").alias("title"))
         .union(market_day.select(F.explode("data_movie.movieName").alias("title")))
+        .where(F.col("title").isNotNull())
         .distinct()
     )
     return with_title_key(titles, "title", aliases, stops).select("title", "aliased", "title_key")
