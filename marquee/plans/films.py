@@ -27,7 +27,8 @@ def film_frame(spark: SparkSession, root: str) -> FilmFrame:
     earning = features.earning_rows(read_table(spark, root, "film_daily"))
     vocabulary = features.credit_vocabulary(earning)
     with_features = features.film_features(features.films(earning), vocabulary)
-    split = features.ordered_split(with_features)
+    # Every feature job reads the film table several times; write it once to the shared folder.
+    split = features.ordered_split(with_features).checkpoint()
     width = vocabulary.select(F.count(F.lit(1))).scalar()
     return FilmFrame(earning, split, vocabulary, width)
 
