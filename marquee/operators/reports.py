@@ -3,8 +3,9 @@
 The newest-per-key reports use plain aggregates (``max(month)`` with sums, or
 ``max_by``) rather than sorting a history. Top-n reports sort inside the plan
 with a limit, which Spark runs as a partial top-n per partition
-(``TakeOrderedAndProject``). A "newest month" is a scalar subquery, not a
-value brought back to the driver.
+(``TakeOrderedAndProject``). Rows of the "newest month" are found by an
+equi-join with the one-row ``max(month)`` aggregate, and a single label such
+as ``as_of`` is a scalar subquery; neither brings data back to the driver.
 """
 
 from __future__ import annotations
