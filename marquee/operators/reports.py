@@ -290,4 +290,4 @@ def province_map(province_months: DataFrame, regions: DataFrame) -> DataFrame:
         newest_value.alias("month"),
         F.coalesce("box", F.lit(0).cast("bigint")).alias("total_month_box"),
     )
-    return joined.withColumn("max_box", F.max("total_month_box").over(Window.partitionBy()))
+    return joined.withColumn("max_box", joined.select(F.max("total_month_box")).scalar())
