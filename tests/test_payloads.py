@@ -131,3 +131,15 @@ def test_ranking_rows(spark):
     r = rows[0]
     assert (r["id"], r["showDays"], r["boxOffice"], r["releaseDay"]) == ("9", 5, 100, 0)
     assert (r["boxOfficeRate"], r["scheduleRate"], r["ticketSeatRate"]) == (0.1234, 0.0001, 1.0)
+
+
+def test_json_extraction_matches_reference_sql(spark, data_dir):
+    from marquee.plans import payloads as jobs
+    from marquee.plans import payloads_sql
+    from tests.compare import assert_same_rows, duck
+
+    for scale in ("sf0.001", "odd"):
+        root = f"{data_dir}/{scale}"
+        con = duck(root)
+        assert_same_rows(jobs.parse_daily_ranking(spark, root), con, payloads_sql.PARSE_DAILY_RANKING)
+        assert_same_rows(jobs.area_extraction(spark, root), con, payloads_sql.AREA_EXTRACTION)
