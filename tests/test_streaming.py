@@ -164,3 +164,21 @@ def test_area_stream_counts_every_object(spark, workdir):
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
     rows, _ = read_area_feed(all_records(spark, [("area/2019-01.json", 0, lines)]))
     assert rows.count() == 4
+
+
+def test_text_landing_equals_record_landing(spark, workdir):
+    from marquee.sources.feeds import text_feed_stream
+
+    text_landing = f"{workdir}/text"
+    os.makedirs(text_landing, exist_ok=True)
+    for name, minutes, lines in DELIVERIES:
+        path = os.path.join(text_landing, name.replace("/", "__"))
+        with open(path, "w", encoding="utf-8") as out:
+            out.write("\n".join(lines) + "\n")
+        stamp = (T0 + dt.timedelta(minutes=minutes)).timestamp()
+        os.utime(path, (stamp, stamp))
+    run_film_stream(text_feed_stream(spark, text_landing), f"{workdir}/out", f"{workdir}/ckpt")
+    got = read_film_tables(spark, f"{workdir}/out")["total_box"].select("month", "total_month_box", "online_month_box")
+    same(got, rollups.market_month(batch_film_months(spark, DELIVERIES)))
+    quarantined = spark.read.parquet(f"{workdir}/out/quarantine").collect()
+    assert [r["line"] for r in quarantined] == [3]
