@@ -34,8 +34,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
     It is the checkpoint folder the cluster names in ``spark.checkpoint.dir``
-    (or the one set on the SparkContext). Jobs never fall back to a
-    machine-local folder: on a cluster such a folder is lost with its executor.
+    (or the one set on the SparkContext). On a cluster, jobs never fall back
+    to a machine-local folder, which is lost with its executor; only a local
+    session without a setting gets a temporary folder of its own.
     """
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
@@ -43,7 +44,13 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         spark.sparkContext.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # Local mode runs on one machine, so a temporary folder there is shared by every task.
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
 
 
