@@ -275,7 +275,9 @@ def genre_grid(genre_months: DataFrame, genres: Sequence[str] = GRID_GENRES) ->
         F.coalesce("total_month_box", F.lit(0).cast("bigint")).alias("box"),
         F.col("item_index").cast("int").alias("genre_index"),
     )
-    return dense.withColumn("max_box", dense.select(F.max("box")).scalar())
+    # The grid holds (calendar months x listed genres) rows, so one window over it is bounded and
+    # avoids computing the genre totals a second time for the maximum.
+    return dense.withColumn("max_box", F.max("box").over(Window.partitionBy()))
 
 
 def province_map(province_months: DataFrame, regions: DataFrame) -> DataFrame:
