@@ -182,3 +182,17 @@ def test_text_landing_equals_record_landing(spark, workdir):
     same(got, rollups.market_month(batch_film_months(spark, DELIVERIES)))
     quarantined = spark.read.parquet(f"{workdir}/out/quarantine").collect()
     assert [r["line"] for r in quarantined] == [3]
+
+
+def test_preview_prints_each_batch(spark, workdir):
+    from marquee.streaming.sinks import preview
+    from marquee.streaming.running_totals import film_totals, valid_stream_rows
+
+    landing = f"{workdir}/landing"
+    deliver(landing, DELIVERIES[:1])
+    query = preview(film_totals(valid_stream_rows(feed_stream(spark, landing))), rows=5)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
