@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import Encoder, vocabulary_path
+from marquee.llm.tokens import encoder, vocabulary_path
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
@@ -65,11 +65,11 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """One row per document: ``doc_id``, its token ids as 32-bit integers, and its ``place`` on the curve."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, directions = Encoder(vocabulary), _directions()
+        tokenizer, directions = encoder(vocabulary), _directions()
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                ids = [encoder.encode(x) for x in part.column(1).to_pylist()]
+                ids = [tokenizer.encode(x) for x in part.column(1).to_pylist()]
                 unit = np.stack([_place(np.frombuffer(x, "<u4"), directions) for x in ids])
                 cells = np.minimum((unit + 1) * (1 << BITS - 1), (1 << BITS) - 1).astype(np.int64)
                 yield pa.record_batch(

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.tokens import Encoder, vocabulary_path
+from marquee.llm.tokens import encoder, vocabulary_path
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
@@ -129,8 +129,8 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
     partitions = max(size // PARTITION_BYTES + 1, spark.sparkContext.defaultParallelism)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = Encoder(vocabulary), TaskContext.get().partitionId()
-        first_symbol = encoder.library.get_vocab_size()
+        tokenizer, part = encoder(vocabulary), TaskContext.get().partitionId()
+        first_symbol = tokenizer.library.get_vocab_size()
         doc_ids, ids, held, start = [], [], 0, 0
 
         def row() -> pa.RecordBatch:
@@ -147,7 +147,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
         for batch in batches:
             for first in range(0, len(batch), 200):
                 piece = batch.slice(first, 200)
-                new = [encoder.encode(x) for x in piece.column(1).to_pylist()]
+                new = [tokenizer.encode(x) for x in piece.column(1).to_pylist()]
                 doc_ids.append(piece.column(0))
                 ids += new
                 held += sum(map(len, new)) // 4

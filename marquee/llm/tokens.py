@@ -13,12 +13,14 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
-MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 120 MB
+MAX_PIECES = 1_000_000  # distinct pieces that a Python worker remembers, about 200 MB
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 _UNEVEN = re.compile(r"[^\S\n]|(?<=.)\n|^\n?$|<\||[\x1c-\x1f]", re.DOTALL)
@@ -50,6 +52,7 @@ class Encoder:
         self.library = Tokenizer.from_file(path)
         self.known: dict[str, bytes | None] = {}
         self.end = array("I", [END_ID]).tobytes()
+        self.stops = dict(zip(",.", self._ids([",", "."]), strict=True))
         self.line_break = self.library.encode("\n", add_special_tokens=False).ids
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -62,7 +65,7 @@ class Encoder:
         for found in self.library.encode_batch_fast(lines, add_special_tokens=False):
             ids.extend(found.ids)
         ends = np.flatnonzero(np.frombuffer(ids, "u4") == self.line_break[0]) * 4
-        data, begins = ids.tobytes(), np.append(0, ends[:-1] + 4)
+        data, begins = ids.tobytes(), np.append(0, ends + 4)[:-1]
         return [data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
 
     def _look_up(self, keys: list[str]) -> list[bytes | None]:
@@ -70,15 +73,19 @@ class Encoder:
         known = self.known
         new = [x for x in set(keys) if x not in known]
         if new:
-            if len(known) + len(new) > MAX_PIECES:
-                known.clear()
-                new = list(set(keys))
-            uneven = [x for x in new if x[:1] != "\0" and _UNEVEN.search(x)]
-            known.update(dict.fromkeys(uneven))
-            words = [x for x in new if x not in known and x[0] not in "\0\n"]
-            others = [x for x in new if x[:1] in ("\0", "\n") and x not in known]
-            if words:
-                known.update(zip(words, self._words(words), strict=True))
+            if len(known) + 2 * len(new) > MAX_PIECES:
+                # The first pieces met are the common ones.
+                known = self.known = dict(islice(known.items(), MAX_PIECES // 2))
+                new = [x for x in set(keys) if x not in known]
+            known.update(dict.fromkeys(x for x in new if x[:1] != "\0" and _UNEVEN.search(x)))
+            new = [x for x in new if x not in known]
+            # A comma or full stop after a letter is a token of its own, and most words also occur without it.
+            closed = [x for x in new if x[-1] in self.stops and x[-2:-1].isalpha() and x[0] not in "\0\n"]
+            words = {x for x in new if x[0] not in "\0\n"}.difference(closed)
+            words = list(words.union(x[:-1] for x in closed).difference(known))
+            known.update(zip(words, self._words(words), strict=True))
+            known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in closed)
+            others = [x for x in new if x[0] in "\0\n"]
             known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
         return list(map(known.__getitem__, keys))
 
@@ -101,3 +108,9 @@ class Encoder:
             found = self._look_up([_key(x) for x in _PIECES.findall(text)])
         found.append(self.end)
         return b"".join(found)
+
+
+@lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
+    return Encoder(path)
