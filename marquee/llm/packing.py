@@ -76,6 +76,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                     [part.column(0), pa.array(ids, pa.binary()), pa.array(hilbert_key(cells, BITS))],
                     ["doc_id", "ids", "place"],
                 )
+        tokenizer.rest()
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {doc_type}, ids binary, place bigint")

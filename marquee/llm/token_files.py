@@ -135,13 +135,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
 
         def row() -> pa.RecordBatch:
             shard = _shard(doc_ids, ids, first_symbol, part, start)
-            columns = {k: v if isinstance(v, pa.Array) else v for k, v in shard.items()}
-            numbers = columns.pop("doc_ids")
+            numbers = shard.pop("doc_ids")
             listed = pa.ListArray.from_arrays(pa.array([0, len(numbers)], pa.int32()), numbers)
             types = {"part": pa.int64(), "start": pa.int64(), "doc_tokens": pa.list_(pa.int64()),
                      "first_symbol": pa.int32(), "symbol_bytes": pa.int32(), "symbols": pa.binary(),
                      "rules": pa.binary(), "rounds": pa.list_(pa.int64()), "rule_lengths": pa.list_(pa.int64())}
-            return pa.record_batch([listed, *(pa.array([columns[k]], t) for k, t in types.items())],
+            return pa.record_batch([listed, *(pa.array([shard[k]], t) for k, t in types.items())],
                                    ["doc_ids", *types])
 
         for batch in batches:
@@ -157,6 +156,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
                     doc_ids, ids, held = [], [], 0
         if ids:
             yield row()
+        tokenizer.rest()
 
     (
         docs.select("doc_id", "text")

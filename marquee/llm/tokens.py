@@ -20,7 +20,8 @@ import numpy as np
 
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
-MAX_PIECES = 1_000_000  # distinct pieces that a Python worker remembers, about 200 MB
+MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 130 MB
+KEPT_PIECES = 150_000  # and those that its Python worker keeps for the next task, about 30 MB
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 _UNEVEN = re.compile(r"[^\S\n]|(?<=.)\n|^\n?$|<\||[\x1c-\x1f]", re.DOTALL)
@@ -89,6 +90,10 @@ class Encoder:
             known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
         return list(map(known.__getitem__, keys))
 
+    def rest(self) -> None:
+        """Forget all but the pieces met first; called at the end of a task, as other jobs may use the worker next."""
+        self.known = dict(islice(self.known.items(), KEPT_PIECES))
+
     def encode(self, text: str | None) -> bytes:
         """The ids of one whole text and the closing id; null counts as empty."""
         if not text:
