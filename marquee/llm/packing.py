@@ -69,7 +69,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.slice(first, 500)
-                ids = [tokenizer.encode(x) for x in part.column(1).to_pylist()]
+                ids = tokenizer.encode(part.column(1).to_pylist())
                 unit = np.stack([_place(np.frombuffer(x, "<u4"), directions) for x in ids])
                 cells = np.minimum((unit + 1) * (1 << BITS - 1), (1 << BITS) - 1).astype(np.int64)
                 yield pa.record_batch(

@@ -146,7 +146,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str) -> None:
         for batch in batches:
             for first in range(0, len(batch), 200):
                 piece = batch.slice(first, 200)
-                new = [tokenizer.encode(x) for x in piece.column(1).to_pylist()]
+                new = tokenizer.encode(piece.column(1).to_pylist())
                 doc_ids.append(piece.column(0))
                 ids += new
                 held += sum(map(len, new)) // 4

@@ -14,7 +14,8 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import islice
+from itertools import compress, islice
+from operator import not_
 
 import numpy as np
 
@@ -22,9 +23,11 @@ END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
 MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 130 MB
 KEPT_PIECES = 150_000  # and those that its Python worker keeps for the next task, about 30 MB
+GROUP_LETTERS = 500_000  # texts whose new pieces are encoded together; a longer text is a group of its own
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 _UNEVEN = re.compile(r"[^\S\n]|(?<=.)\n|^\n?$|<\||[\x1c-\x1f]", re.DOTALL)
+_ANY_UNEVEN = re.compile(r"[^\S\n ]|[^ ]\n|\n? {2}|\n |<\||[\x1c-\x1f]")  # whether one of several is, with blanks around each
 
 
 def vocabulary_path(path: str | None = None) -> str:
@@ -69,50 +72,79 @@ class Encoder:
         data, begins = ids.tobytes(), np.append(0, ends + 4)[:-1]
         return [data[a:b] for a, b in zip(begins.tolist(), ends.tolist(), strict=True)]
 
-    def _look_up(self, keys: list[str]) -> list[bytes | None]:
-        """The ids of each piece; None for one that has to be cut otherwise."""
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of each new piece; None for one that has to be cut otherwise."""
         known = self.known
-        new = [x for x in set(keys) if x not in known]
-        if new:
-            if len(known) + 2 * len(new) > MAX_PIECES:
-                # The first pieces met are the common ones.
-                known = self.known = dict(islice(known.items(), MAX_PIECES // 2))
-                new = [x for x in set(keys) if x not in known]
+        if len(known) + 2 * len(new) > MAX_PIECES:
+            # The first pieces met are the common ones.
+            known = self.known = dict(islice(known.items(), MAX_PIECES // 2))
+        if _ANY_UNEVEN.search(f" {' '.join(new)} "):
             known.update(dict.fromkeys(x for x in new if x[:1] != "\0" and _UNEVEN.search(x)))
-            new = [x for x in new if x not in known]
-            # A comma or full stop after a letter is a token of its own, and most words also occur without it.
-            closed = [x for x in new if x[-1] in self.stops and x[-2:-1].isalpha() and x[0] not in "\0\n"]
-            words = {x for x in new if x[0] not in "\0\n"}.difference(closed)
-            words = list(words.union(x[:-1] for x in closed).difference(known))
-            known.update(zip(words, self._words(words), strict=True))
-            known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in closed)
-            others = [x for x in new if x[0] in "\0\n"]
-            known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
-        return list(map(known.__getitem__, keys))
+            new = new.difference(known)
+        # A comma or full stop after a letter is a token of its own, and most words also occur without it.
+        closed = [x for x in new if x[-1] in self.stops and x[-2:-1].isalpha() and x[0] not in "\0\n"]
+        words = {x for x in new if x[0] not in "\0\n"}.difference(closed)
+        words = list(words.union(x[:-1] for x in closed).difference(known))
+        known.update(zip(words, self._words(words), strict=True))
+        known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in closed)
+        others = [x for x in new if x[0] in "\0\n"]
+        known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
+
+    def _look_up(self, lists: list[list[str]]) -> list[bytes | None]:
+        """The ids of texts cut into pieces, of which the new ones are encoded together; None where one is to be cut otherwise."""
+        found, new = [list(map(self.known.get, keys)) for keys in lists], set()
+        for keys, ids in zip(lists, found, strict=True):
+            new.update(compress(keys, map(not_, ids)))
+        new = new.difference(self.known)
+        if new:
+            self._learn(new)
+        known, done = self.known.get, []
+        for keys, ids in zip(lists, found, strict=True):
+            try:
+                done.append(b"".join([x or known(k) for k, x in zip(keys, ids, strict=True)]))
+            except TypeError:  # one of them is None
+                done.append(None)
+        return done
 
     def rest(self) -> None:
         """Forget all but the pieces met first; called at the end of a task, as other jobs may use the worker next."""
         self.known = dict(islice(self.known.items(), KEPT_PIECES))
 
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one whole text and the closing id; null counts as empty."""
-        if not text:
-            return self.end
-        if "\0" in text:
-            return self._ids([text])[0] + self.end
-        # One blank or line break between words is by far the most common, and quick to cut at.
-        keys = text.replace("\n", " \n").split(" ")
-        if keys[0]:
-            keys[0] = "\0" + keys[0]
-        else:
-            del keys[0]
-        found = self._look_up(keys)
-        if None in found or _WHOLE.search(keys[0]) or keys[0][0] == "\0" and _UNEVEN.search(keys[0], 1):
-            if _WHOLE.search(text):
-                return self._ids([text])[0] + self.end
-            found = self._look_up([_key(x) for x in _PIECES.findall(text)])
-        found.append(self.end)
-        return b"".join(found)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each whole text and the closing id; null counts as empty."""
+        done, first = [], 0
+        while first < len(texts):
+            last, size = first, 0
+            while last < len(texts) and size < GROUP_LETTERS:
+                size += len(texts[last] or "")
+                last += 1
+            done += self._encode_group(texts[first:last])
+            first = last
+        return done
+
+    def _encode_group(self, texts: list[str | None]) -> list[bytes]:
+        done, cut, uneven = [self.end] * len(texts), {}, {}
+        for i, text in enumerate(texts):
+            if text and "\0" in text:
+                done[i] = self._ids([text])[0] + self.end
+            elif text:
+                # One blank or line break between words is by far the most common, and quick to cut at.
+                keys = text.replace("\n", " \n").split(" ")
+                if keys[0]:
+                    keys[0] = "\0" + keys[0]
+                else:
+                    del keys[0]
+                cut[i] = keys
+        for (i, keys), ids in zip(cut.items(), self._look_up(list(cut.values())), strict=True):
+            if ids is not None and not _WHOLE.search(keys[0]) and not (keys[0][0] == "\0" and _UNEVEN.search(keys[0], 1)):
+                done[i] = ids + self.end
+            elif _WHOLE.search(texts[i]):
+                done[i] = self._ids([texts[i]])[0] + self.end
+            else:
+                uneven[i] = [_key(x) for x in _PIECES.findall(texts[i])]
+        for i, ids in zip(uneven, self._look_up(list(uneven.values())), strict=True):
+            done[i] = ids + self.end
+        return done
 
 
 @lru_cache(maxsize=1)

@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 from tokenizers import Tokenizer
 
-from marquee.llm import packing
+from marquee.llm import packing, tokens
 from marquee.llm.tokens import Encoder, vocabulary_path
 from tests.llm.made_up import documents, odd_rows, prose
 
@@ -25,9 +25,16 @@ def test_encoder_equals_the_library(medium_root, spark):
     encoder = Encoder(vocabulary_path())
     texts = [t for _, t in odd_rows()] + [" a", "a ", " \n a", "\n", " ", "x\n\n y", "it's  we'll,don't", "a, b. c.", "１２ ３ 四", "a\x1cb \x85 c", "<|endoftext|>", "a.\n.b"]
     texts += [r.text for r in spark.read.parquet(f"{medium_root}/documents.parquet").select("text").collect()]
-    for text in texts:
-        ids = [*library().encode(text or "", add_special_tokens=False).ids, 0]
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids, repr(text)[:80]
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert ids == encoded(text) == encoder.encode([text])[0], repr(text)[:80]
+
+
+def test_encoder_forgets(monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_PIECES", 300)
+    encoder, texts = Encoder(vocabulary_path()), [prose(i, 200) for i in range(30)]
+    assert encoder.encode(texts) == [encoded(t) for t in texts]
+    encoder.rest()
+    assert encoder.encode(texts[::-1]) == [encoded(t) for t in texts[::-1]]
 
 
 def check_pieces(rows: list[tuple], pieces: list, length: int) -> None:
@@ -84,7 +91,7 @@ def test_hilbert_key_steps_to_neighbours():
 def test_similar_texts_are_neighbours():
     """Texts with one vocabulary lie closer on the curve than texts with different ones."""
     encoder, directions = Encoder(vocabulary_path()), packing._directions()
-    places = lambda texts: np.stack([packing._place(np.frombuffer(encoder.encode(t), "<u4"), directions) for t in texts])
+    places = lambda texts: np.stack([packing._place(np.frombuffer(x, "<u4"), directions) for x in encoder.encode(texts)])
     own = places([prose(i, 400) for i in range(10)])
     other = places([" ".join(f"{i * j} zebra crossing" for j in range(200)) for i in range(10)])
     assert np.linalg.norm(own - own.mean(0), axis=1).mean() < np.linalg.norm(own - other, axis=1).mean()
