@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 # Chinese magnitude suffixes: thousand, ten thousand, hundred million.
 UNIT_FACTORS = {"千": 1_000, "万": 10_000, "亿": 100_000_000}
 
-_DECIMAL = "decimal(38,8)"
+# Text is cut after eight decimals: the largest unit is 1e8, so later ones never reach a whole amount.
+_DECIMAL, _FACTOR = "decimal(28,8)", "decimal(9,0)"  # their product stays exact
+_BLANK = r"[\s\x{A0}\x{3000}]"
+
+
+def _stripped(text: Column | str) -> Column:
+    """Text without white space around it, wide and non-breaking blanks included."""
+    return F.regexp_replace(F.col(text) if isinstance(text, str) else text, f"^{_BLANK}+|{_BLANK}+$", "")
 
 
 def _unit_factor(unit: Column) -> Column:
     factor = F.lit(1)
     for suffix, value in UNIT_FACTORS.items():
         factor = F.when(unit == suffix, F.lit(value)).otherwise(factor)
-    return factor
+    return factor.cast(_FACTOR)
 
 
 def parse_amount(text: Column | str) -> Column:
@@ -26,8 +33,8 @@ def parse_amount(text: Column | str) -> Column:
 
     Surrounding white space is ignored; text that is not such a number gives null.
     """
-    col = F.trim(F.col(text) if isinstance(text, str) else text)
-    pattern = r"^([0-9]+(?:\.[0-9]+)?|\.[0-9]+)\s*([千万亿]?)$"
+    col = _stripped(text)
+    pattern = r"^([0-9]+(?:\.[0-9]{1,8})?|\.[0-9]{1,8})[0-9]*\s*([千万亿]?)$"
     number = F.regexp_extract(col, pattern, 1)
     unit = F.regexp_extract(col, pattern, 2)
     value = F.when(number != "", number.try_cast(_DECIMAL))
@@ -37,8 +44,8 @@ def parse_amount(text: Column | str) -> Column:
 def amount_from_text(text: Column | str) -> Column:
     """Free text to an amount: its digits and decimal points form the number;
     a trailing 千, 万 or 亿 scales it. Text without a digit gives null."""
-    col = F.trim(F.col(text) if isinstance(text, str) else text)
-    number = F.regexp_replace(col, r"[^0-9.]", "")
+    col = _stripped(text)
+    number = F.regexp_replace(F.regexp_replace(col, r"[^0-9.]", ""), r"(\.[0-9]{8})[0-9]+$", "$1")
     unit = F.substring(col, -1, 1)
     value = F.when(F.regexp_like(col, F.lit("[0-9]")), number.try_cast(_DECIMAL))
     return (value * _unit_factor(unit)).cast("bigint")
@@ -46,6 +53,6 @@ def amount_from_text(text: Column | str) -> Column:
 
 def parse_percent(text: Column | str) -> Column:
     """``12.34%`` to 0.1234: strip ``%``, divide by 100, round half up to 4 places."""
-    col = F.trim(F.col(text) if isinstance(text, str) else text)
+    col = _stripped(text)
     value = F.replace(col, F.lit("%"), F.lit("")).try_cast(_DECIMAL)
     return F.round(value / F.lit(100), 4).cast("double")

@@ -8,6 +8,8 @@ parsing, and only one page per film or url is parsed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,6 +79,22 @@ def usable_responses(payloads: DataFrame, kind: str) -> DataFrame:
     )
 
 
+def crawl_gaps(payloads: DataFrame, first: str, last: str, kinds: Sequence[str] = API_KINDS) -> DataFrame:
+    """The days from ``first`` to ``last``, both included, for which no response of a kind is usable.
+
+    ``attempts`` counts that day's stored responses of the kind; 0 if the day was never fetched.
+    """
+    v = _variant(F.col("body"))
+    usable = F.coalesce((F.col("status") == 200) & _success(v) & _data_present(v), F.lit(False))
+    tried = payloads.where(F.col("kind").isin(*kinds)).groupBy("kind", "day").agg(
+        F.count(F.lit(1)).alias("attempts"), F.max(usable).alias("usable"))
+    days = payloads.sparkSession.range(1).select(
+        F.explode(F.sequence(F.to_date(F.lit(first)), F.to_date(F.lit(last)))).alias("day"))
+    expected = days.select(F.explode(F.array(*map(F.lit, kinds))).alias("kind"), "day")
+    return expected.join(tried, ["kind", "day"], "left").where(~F.coalesce("usable", F.lit(False))).select(
+        "kind", "day", F.coalesce("attempts", F.lit(0).cast("bigint")).alias("attempts"))
+
+
 def parse_daily_ranking(payloads: DataFrame) -> DataFrame:
     """One typed row per ranked film of each usable daily ranking response."""
     fields = ", ".join(f"`{f}` string" for f in RANKING_FIELDS)

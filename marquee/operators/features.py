@@ -115,25 +115,27 @@ def competition_features(earning: DataFrame, film_table: DataFrame, clusters: Da
                          k: int = N_CLUSTERS) -> DataFrame:
     """Each film's share against clustered rivals of its split on its showing days, and rival counts per cluster.
 
-    Rival revenue is pre-aggregated per (split, day, cluster), at most ``k``
+    A film's entries are summed by day before any join, so a title with very
+    many entries has one row per day. Rival revenue is pre-aggregated per (split, day, cluster), at most ``k``
     rows per day, and joined to each film's distinct days; the film's own
     entries are then subtracted when it is clustered. This equals comparing
     every pair of films without ever forming the pairs.
     """
     info = film_table.select("movie_name", "split", "box").join(clusters, "movie_name", "left")
-    entries = earning.select("movie_name", F.col("time").alias("day"), "total_box").join(info, "movie_name")
+    days = earning.groupBy("movie_name", F.col("time").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_box").alias("amount"))
+    entries = days.join(info, "movie_name")
     day_cluster = (
         entries.where(F.col("cluster").isNotNull())
         .groupBy("split", "day", "cluster")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("total_box").alias("amount"))
+        .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     )
-    film_days = entries.select("movie_name", "split", "day").distinct()
     per_cluster = (
-        film_days.join(day_cluster, ["split", "day"])
+        entries.select("movie_name", "split", "day").join(day_cluster, ["split", "day"])
         .groupBy("movie_name", "cluster")
         .agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
     )
-    own = entries.groupBy("movie_name").agg(F.count(F.lit(1)).alias("own_n"))
+    own = entries.groupBy("movie_name").agg(F.sum("n").alias("own_n"))
     per_film = per_cluster.groupBy("movie_name").agg(
         F.map_from_entries(F.collect_list(F.struct("cluster", "n"))).alias("_counts"),
         F.sum("amount").alias("_amount"),

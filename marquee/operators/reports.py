@@ -134,30 +134,31 @@ def top_genres(genre_months: DataFrame, n: int = 20) -> DataFrame:
 
 
 def person_genre_matrix(
-    actor_genre_cells: DataFrame, people: Sequence[str] | None = None, genres: Sequence[str] = MATRIX_GENRES,
-    n_people: int = 11,
+    cells_to_date: DataFrame, people: Sequence[str] | None = None, genres: Sequence[str] = MATRIX_GENRES,
+    n_people: int = 11, person: str = "actor", index: str = "person_index",
 ) -> DataFrame:
-    """Cells (actor, genre) of chosen actors and genres with each actor's list position.
+    """Cells (person, genre) of chosen people and genres with each person's list position.
 
-    Without ``people``, the ``n_people`` actors with the largest sum over their
+    ``person`` names the column of people: actors or directors. Without
+    ``people``, the ``n_people`` of them with the largest sum over their
     cells are chosen (ties by name). The chosen list has at most ``n_people``
     rows, so joining it back is a broadcast of a bounded table.
     """
-    spark = actor_genre_cells.sparkSession
+    spark = cells_to_date.sparkSession
     if people is None:
         ranked = (
-            actor_genre_cells.groupBy("actor")
+            cells_to_date.groupBy(person)
             .agg(F.sum("total_box").alias("s"))
-            .orderBy(F.desc("s"), "actor")
+            .orderBy(F.desc("s"), person)
             .limit(n_people)
         )
         chosen = ranked.withColumn(
-            "person_index", (F.row_number().over(Window.orderBy(F.desc("s"), "actor")) - 1).cast("int")
-        ).select("actor", "person_index")
+            index, (F.row_number().over(Window.orderBy(F.desc("s"), person)) - 1).cast("int")
+        ).select(person, index)
     else:
-        chosen = spark.createDataFrame(list(zip(people, range(len(people)))), "actor string, person_index int")
-    cells = actor_genre_cells.where(F.col("type").isin(list(genres)))
-    return cells.join(F.broadcast(chosen), "actor").select("actor", "person_index", "type", "total_box")
+        chosen = spark.createDataFrame(list(zip(people, range(len(people)))), f"{person} string, {index} int")
+    cells = cells_to_date.where(F.col("type").isin(list(genres)))
+    return cells.join(F.broadcast(chosen), person).select(person, index, "type", "total_box")
 
 
 def _slot_grid(years: DataFrame, n_slots: int) -> DataFrame:
@@ -293,3 +294,13 @@ def province_map(province_months: DataFrame, regions: DataFrame) -> DataFrame:
         F.coalesce("box", F.lit(0).cast("bigint")).alias("total_month_box"),
     )
     return joined.withColumn("max_box", joined.select(F.max("total_month_box")).scalar())
+
+
+def province_map_legend(province_months: DataFrame) -> DataFrame:
+    """Title and colour-scale labels of the province map: the newest month's largest amount in hundreds of millions."""
+    newest = newest_month_rows(province_months)
+    top = newest.groupBy("month").agg(F.greatest(F.max("total_month_box"), F.lit(0)).cast("bigint").alias("max_box"))
+    hundred_millions = F.col("max_box").cast("decimal(19,0)") / F.lit(100_000_000).cast("decimal(9,0)")
+    label = F.concat(F.round(hundred_millions, 2).cast("decimal(20,2)").cast("string"), F.lit("亿"))
+    return top.select("month", F.concat(F.lit("中国省份票房地图 "), "month").alias("title"), "max_box",
+                      label.alias("max_label"), F.lit("0").alias("min_label"))

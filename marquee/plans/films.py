@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from marquee.functions import symmetric_accuracy
 from marquee.operators import catalog, features
 from marquee.session import scratch_path
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_table, write_table
 
 
 @dataclass
@@ -42,6 +42,13 @@ def insert_new_catalog(spark: SparkSession, root: str) -> DataFrame:
     return catalog.insert_new(None, read_table(spark, root, "movie_catalog"))
 
 
+def catalog_listing(spark: SparkSession, root: str) -> DataFrame:
+    """The short listing of every crawled film, written as a table of its own."""
+    out = f"{scratch_path(spark, 'catalog-listing')}/listing"
+    write_table(catalog.project_catalog(read_table(spark, root, "movie_catalog")), out)
+    return spark.read.parquet(out)
+
+
 def pending_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Rated catalogue films still waiting for their credit page."""
     return catalog.pending_enrichment(read_table(spark, root, "movie_catalog"), read_table(spark, root, "web_payloads"))

@@ -20,6 +20,8 @@ WITH cat AS (
 
 INSERT_NEW_CATALOG = CATALOG + "SELECT seq, title, url, rate, directors, casts, editors, types FROM cat"
 
+CATALOG_LISTING = "SELECT title, directors, casts, rate, url FROM movie_catalog"
+
 PENDING_ENRICHMENT = CATALOG + """
 SELECT url, title, rate, directors, casts FROM cat
 WHERE rate <> '' AND url <> '' AND url NOT IN (

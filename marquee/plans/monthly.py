@@ -121,6 +121,17 @@ def person_genre_matrix(spark: SparkSession, root: str) -> DataFrame:
     return reports.person_genre_matrix(reports.latest_actor_genre(_film_months(spark, root)))
 
 
+def director_genre_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Chosen directors x chosen genres cells of revenue to date."""
+    cells = reports.latest_director_genre(_film_months(spark, root))
+    return reports.person_genre_matrix(cells, person="director", index="director_index")
+
+
+def province_map_legend(spark: SparkSession, root: str) -> DataFrame:
+    """Title and colour-scale labels of the province map."""
+    return reports.province_map_legend(rollups.province_month(read_table(spark, root, "area_daily")))
+
+
 def online_share_by_season(spark: SparkSession, root: str) -> DataFrame:
     """Online share, off-season against holiday months."""
     return reports.online_share_by_season(rollups.market_month(_film_months(spark, root)))

@@ -193,6 +193,23 @@ SELECT c.actor, p.person_index, c.type, c.total_box FROM cells c JOIN people p U
 WHERE c.type IN ('战争', '动作', '喜剧', '动画', '科幻', '剧情', '爱情')
 """
 
+DIRECTOR_GENRE_MATRIX = FILM_MONTHS + """
+, cells AS (SELECT director, type, CAST(sum(total_box) AS BIGINT) AS total_box FROM director_genre_months GROUP BY director, type),
+people AS (
+  SELECT director, CAST(row_number() OVER (ORDER BY s DESC, director) - 1 AS INTEGER) AS director_index
+  FROM (SELECT director, sum(total_box) AS s FROM cells GROUP BY director) ORDER BY s DESC, director LIMIT 11
+)
+SELECT c.director, p.director_index, c.type, c.total_box FROM cells c JOIN people p USING (director)
+WHERE c.type IN ('战争', '动作', '喜剧', '动画', '科幻', '剧情', '爱情')
+"""
+
+PROVINCE_MAP_LEGEND = PROVINCE_MONTHS + """
+, newest AS (SELECT month, greatest(max(total_month_box), 0) AS m FROM pm2 WHERE month = (SELECT max(month) FROM a) GROUP BY month)
+SELECT month, '中国省份票房地图 ' || month, CAST(m AS BIGINT),
+       format('{}.{:02d}亿', CAST((m + 500000) // 1000000 // 100 AS BIGINT), CAST((m + 500000) // 1000000 % 100 AS BIGINT)), '0'
+FROM newest
+"""
+
 ONLINE_SHARE_BY_SEASON = FILM_MONTHS + """
 , share AS (SELECT month, CASE WHEN total_month_box = 0 THEN NULL
                                ELSE online_month_box / total_month_box END AS s FROM market),

@@ -73,8 +73,10 @@ def upsert_theater(spark: SparkSession, root: str) -> DataFrame:
     out = f"{scratch_path(spark, 'area-records')}/area_day"
     write_table(extract.area_records(payloads), out)
     updated = extract.upsert_theater(spark.read.parquet(out), extract.theater_updates(payloads))
+    # The record table is read by this very job, so its new content is complete before it replaces the old.
     write_table(updated, f"{out}_next")
-    return spark.read.parquet(f"{out}_next").select("time", "data_province", "data_city", "data_cinema", "data_theater")
+    write_table(spark.read.parquet(f"{out}_next"), out)
+    return spark.read.parquet(out).select("time", "data_province", "data_city", "data_cinema", "data_theater")
 
 
 def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -87,6 +89,11 @@ def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def crawl_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days without a usable response, per kind of response, with how often each was tried."""
+    return extract.crawl_gaps(_payloads(spark, root), "2011-01-01", "2019-10-18")
+
+
 def market_day_records(spark: SparkSession, root: str) -> DataFrame:
     """One record per day with the ranking, summary, origin mix and genre mix responses' data."""
     return extract.market_day_records(_payloads(spark, root))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from marquee.functions import month_of
 from marquee.sources.feeds import read_area_feed
 from marquee.streaming.film_job import PARTITION, touched_years, with_year, year_filter
-from marquee.streaming.sinks import replace_partitions
+from marquee.streaming.sinks import replace_partitions, restate_partitions
 
 FIRST_ROW_ORDER = ("time", "arrived", "file", "line", "pos")
 
@@ -54,7 +54,7 @@ class AreaBatchWriter:
             F.min_by("province_id", "first_key").alias("province_id"),
             F.sum("total_month_box").alias("total_month_box"),
         ).select("province", "month", F.coalesce("province_id", F.lit(0)).alias("province_id"), "total_month_box")
-        replace_partitions(with_year(area_box), f"{self.out}/area_box", [PARTITION])
+        restate_partitions(with_year(area_box), f"{self.out}/area_box", PARTITION, year_filter(years))
 
 
 def run_area_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True):

@@ -13,7 +13,7 @@ The stream itself is stateless. For each micro-batch the job
 Tables are partitioned by year rather than month: a delivery normally
 touches one or two months, and restating their whole year costs little,
 while a backfill of many months commits a handful of partitions instead of
-hundreds. Each step replaces whole partitions, so a retried batch is
+hundreds. Each step replaces whole years, also those left without rows, so a retried batch is
 idempotent, and the file source's checkpoint lets a stopped job resume where
 it left off.
 """
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from marquee.functions import empty_array, month_of, year_of
 from marquee.operators import cumulative, rollups
 from marquee.sources.feeds import FILM_FIELDS, parse_lines, split_feed_lines
-from marquee.streaming.sinks import replace_partitions
+from marquee.streaming.sinks import replace_partitions, restate_partitions
 
 # Order of "first row": event day, then arrival, file, line and position in the line.
 FIRST_ROW_ORDER = ("time", "arrived", "file", "line", "pos")
@@ -112,16 +112,17 @@ class FilmBatchWriter:
         if not years:
             return
         log = spark.read.parquet(self.path("_film_month_log")).where(year_filter(years))
-        replace_partitions(with_year(merge_partials(log)), self.path("film_box_per_month"), [PARTITION])
-        touched = spark.read.parquet(self.path("film_box_per_month")).where(year_filter(years)).drop(PARTITION)
+        touched = year_filter(years)
+        restate_partitions(with_year(merge_partials(log)), self.path("film_box_per_month"), PARTITION, touched)
+        film_months = spark.read.parquet(self.path("film_box_per_month")).where(touched).drop(PARTITION)
         monthly = {
-            "total_box": rollups.market_month(touched),
-            "type_box": rollups.genre_month(touched),
-            "location_box": rollups.origin_share(touched),
-            "box_top3_per_month": rollups.top_three_concentration(touched),
+            "total_box": rollups.market_month(film_months),
+            "type_box": rollups.genre_month(film_months),
+            "location_box": rollups.origin_share(film_months),
+            "box_top3_per_month": rollups.top_three_concentration(film_months),
         }
         for table, df in monthly.items():
-            replace_partitions(with_year(df), self.path(table), [PARTITION])
+            restate_partitions(with_year(df), self.path(table), PARTITION, touched)
         history = spark.read.parquet(self.path("film_box_per_month")).drop(PARTITION)
         restated = {
             "film_box": cumulative.film_cumulative(history),
@@ -130,7 +131,8 @@ class FilmBatchWriter:
             "uptonow_box_per_actor_per_type": cumulative.actor_genre_cumulative(history),
         }
         for table, df in restated.items():
-            replace_partitions(with_year(df).where(year_filter(years, since=True)), self.path(table), [PARTITION])
+            later = year_filter(years, since=True)
+            restate_partitions(with_year(df).where(later), self.path(table), PARTITION, later)
 
 
 def run_film_stream(lines: DataFrame, out: str, checkpoint: str, available_now: bool = True,

@@ -7,7 +7,7 @@ import pytest
 from marquee.plans import films, films_sql
 from tests.compare import assert_same_rows, duck
 
-NAMES = ["insert_new_catalog", "pending_enrichment", "credit_frequencies", "prune_rare_credits", "attach_rating",
+NAMES = ["insert_new_catalog", "catalog_listing", "pending_enrichment", "credit_frequencies", "prune_rare_credits", "attach_rating",
          "film_profile", "credit_vocabulary", "film_features", "ordered_split", "rating_training_set",
          "cluster_training_set", "competition_features", "share_training_set", "share_benchmark_set",
          "mean_share_baseline", "attach_clusters", "rating_libsvm_export"]

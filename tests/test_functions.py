@@ -32,6 +32,8 @@ def test_amounts(spark):
     assert one(spark, parse_amount, " 1.2亿 ") == 120000000
     assert one(spark, parse_amount, "88") == 88
     assert one(spark, parse_amount, "--") is None
+    assert one(spark, parse_amount, "\t5万\u3000") == 50000
+    assert one(spark, parse_amount, "0.123456789亿") == 12345678
     assert one(spark, amount_from_text, "约 7221.17万") == 72211700
     assert one(spark, amount_from_text, "无") is None
     assert one(spark, parse_percent, "12.34%") == 0.1234

@@ -11,6 +11,7 @@ UNORDERED = [
     "valid_sales", "film_month", "genre_month", "origin_share", "province_month", "top_three_concentration",
     "film_cumulative", "actor_year_to_date", "director_genre_cumulative", "actor_genre_cumulative",
     "latest_genre_month", "latest_actor_year", "latest_provinces", "person_genre_matrix",
+    "director_genre_matrix", "province_map_legend",
     "online_share_by_season", "origin_share_gap", "genre_series", "origin_series", "genre_grid", "province_map",
 ]
 ORDERED = ["market_month", "latest_film_totals", "latest_director_genre", "latest_actor_genre", "top_films",

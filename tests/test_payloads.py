@@ -111,6 +111,9 @@ def test_json_responses(spark):
     assert [tuple(r) for r in extract.area_daily_from_responses(df).collect()] == [("2019-03-04", 101, "广东", 5700)]
     kinds = sorted(r["kind"] for r in extract.unwrap_responses(df).collect())
     assert kinds == ["city", "province", "province", "province", "theater", "theater"]
+    gaps = {(r["kind"], str(r["day"])): r["attempts"] for r in extract.crawl_gaps(df, "2019-03-04", "2019-03-05").collect()}
+    assert len(gaps) == 13 and gaps["province", "2019-03-05"] == 0 and gaps["city", "2019-03-04"] == 1
+    assert not {("province", "2019-03-04"), ("theater", "2019-03-04"), ("theater", "2019-03-05")} & gaps.keys()
     records = extract.area_records(df)
     upserted = extract.upsert_theater(records, extract.theater_updates(df))
     got = {r["time"]: r for r in upserted.collect()}

@@ -17,6 +17,7 @@ from marquee.sources.feeds import feed_stream, read_area_feed, read_film_feed
 from marquee.streaming.area_job import run_area_stream
 from marquee.streaming.film_job import FilmBatchWriter, read_film_tables, run_film_stream
 from marquee.streaming.running_totals import current_totals, run_running_totals
+from marquee.streaming.sinks import replace_partitions
 from tests.compare import rows_of_spark
 
 T0 = dt.datetime(2020, 1, 1, 9, 0, 0)
@@ -124,6 +125,36 @@ def test_film_stream_after_restart_equals_batch(spark, workdir):
     assert (top["top1"], top["top2"], top["top3"]) == (650, 150, 60)
 
 
+def test_late_row_that_empties_a_year(spark, workdir):
+    """A late row for an earlier day changes the film's origin, so its actors lose what they had for the year."""
+    deliveries = [
+        ("film/a.json", 0, [json.dumps([film("2019-03-05", "A", 10, 5)])]),
+        ("film/late.json", 1, [json.dumps([film("2019-03-01", "A", 7, 5, "美国", [], [])])]),
+        ("film/white.json", 2, ["\t", " \t "]),
+    ]
+    writer = FilmBatchWriter(f"{workdir}/out")
+    for i, delivery in enumerate(deliveries):
+        writer(all_records(spark, [delivery]), i)
+        tables = read_film_tables(spark, f"{workdir}/out")
+        months = batch_film_months(spark, deliveries[:i + 1])
+        same(tables["film_box_per_month"].drop("year"), months)
+        same(tables["type_box"].drop("year"), rollups.genre_month(months))
+        same(tables["actor_box"].drop("year"), cumulative.actor_year_to_date(months).drop("year"))
+        same(tables["uptonow_box_per_actor_per_type"].drop("year"), cumulative.actor_genre_cumulative(months))
+        same(tables["uptonow_box_per_director_per_type"].drop("year"), cumulative.director_genre_cumulative(months))
+    assert tables["actor_box"].count() == tables["type_box"].count() == 0
+
+
+def test_large_batch_is_written_by_several_tasks(spark, workdir):
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        rows = spark.range(2_000_000).select(F.xxhash64("id").alias("v"), F.lit(1).alias("batch_id"))
+        replace_partitions(rows, f"{workdir}/large", ["batch_id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(spark.read.parquet(f"{workdir}/large").inputFiles()) > 1
+
+
 def test_retried_batch_is_idempotent(spark, workdir):
     writer = FilmBatchWriter(f"{workdir}/out")
     records = all_records(spark, DELIVERIES[:2])
