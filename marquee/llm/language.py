@@ -95,7 +95,7 @@ class LanguageModel:
         @F.arrow_udf("lang string, score double")
         def language(texts: pa.Array) -> pa.Array:
             model = shared.value
-            lettered = np.array([bool(x and _LETTER.search(x)) for x in texts.to_pylist()], bool)
+            lettered = np.array([bool(_LETTER.search(x.as_py() or "")) for x in texts], bool)
             lettered &= bool(model.languages)
             odds = model.scores(as_bytes(texts))
             best = odds.argmax(axis=1)

@@ -99,9 +99,10 @@ def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> Dat
     # Encoding is the dear step: its result is kept in the shared folder, which
     # range partitioning samples and which outlives an executor.
     stored = scratch_path(spark, "encoded")
-    encode_documents(docs, vocabulary).write.option("compression", "zstd").parquet(stored)
+    encoded = encode_documents(docs, vocabulary)
+    encoded.select("*", (F.octet_length("ids") / 4).cast("bigint").alias("tokens"), F.xxhash64("ids").alias("tie")).write.option("compression", "zstd").parquet(stored)
     encoded = spark.read.parquet(stored)
-    tokens = encoded.agg(F.sum(F.octet_length("ids") / 4)).first()[0] or 0
+    tokens = encoded.agg(F.sum("tokens")).first()[0] or 0
     partitions = max(math.ceil(tokens / PARTITION_TOKENS), spark.sparkContext.defaultParallelism)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -130,8 +131,8 @@ def pack(docs: DataFrame, vocabulary: str, length: int = SEQUENCE_TOKENS) -> Dat
                 at += int(sizes.sum())
 
     return (
-        encoded.repartitionByRange(partitions, "place", "doc_id", F.xxhash64("ids"))
-        .sortWithinPartitions("place", "doc_id", F.xxhash64("ids"))
+        encoded.repartitionByRange(partitions, "place", "doc_id", "tie")
+        .sortWithinPartitions("place", "doc_id", "tie")
         .select("doc_id", "ids")
         .mapInArrow(cut, f"doc_id {doc_type}, start bigint, length bigint, doc_tokens bigint, "
                          "sequence_id bigint, offset bigint, ids binary")

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 1 << 20  # text handled at once; a longer document is a block of its own
+BLOCK_BYTES = 1 << 18  # text handled at once; a longer document is a block of its own
 
 
 def _word_table() -> np.ndarray:
@@ -37,7 +37,8 @@ def as_bytes(texts: pa.Array) -> pa.Array:
     """UTF-8 bytes of each text; null becomes empty."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    return pc.fill_null(texts.cast(pa.large_binary()), b"")
+    texts = texts.cast(pa.large_binary())
+    return pc.fill_null(texts, b"") if texts.null_count else texts
 
 
 def blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:

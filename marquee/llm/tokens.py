@@ -22,7 +22,7 @@ import numpy as np
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
 MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 130 MB
-KEPT_PIECES = 150_000  # and those that its Python worker keeps for the next task, about 30 MB
+KEPT_PIECES = 50_000  # and those that its Python worker keeps for the next task, about 10 MB
 GROUP_LETTERS = 500_000  # texts whose new pieces are encoded together; a longer text is a group of its own
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
