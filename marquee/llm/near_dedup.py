@@ -28,6 +28,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_SIZE = 5  # a pair of similarity 0.8 misses all bands with probability 7e-5
 BROADCAST_TEXTS = 1_000_000  # 8-byte keys
+BLOCK_TEXTS = 1000  # compared with as many others in one group
+BLOCK_BYTES = 32_000_000  # of their cells
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 #: Poisson(1) counts by the first 16 bits of a hash.
 _DARTS = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]), (np.arange(1 << 16) + 0.5) / (1 << 16)).astype(np.uint8)
@@ -142,12 +144,66 @@ def connected(links: DataFrame) -> DataFrame:
         before = state
 
 
-def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
-    """Pairs (``a``, ``b``) of different texts, by their keys, that are at least so similar.
+def linked_classes(rows: pa.Table, similarity: float) -> pa.Table:
+    """Links between the classes of texts that are similar enough, from rows (``own``, ``root``, ``cells``).
 
-    Texts that share a band are each compared with two of them, which are drawn
-    anew for every band; so the pairs grow with the texts, not with the square
-    of a group, and a group of similar texts is joined through several of them.
+    Texts marked ``own`` are compared with the others. A link is left out if
+    the ones before it already join the two classes.
+    """
+    own, roots = rows["own"].to_numpy(), rows["root"].to_numpy()
+    sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows["cells"]]
+    mine, others = np.flatnonzero(own), np.flatnonzero(~own)
+    sizes = np.array([len(sets[i]) for i in others])
+    cells, holder = np.concatenate([sets[i] for i in others] or [np.zeros(0, np.uint64)]), np.repeat(np.arange(len(others)), sizes)
+    order = np.argsort(cells, kind="stable")
+    cells, holder = cells[order], holder[order]
+    joined, links = np.unique(roots, return_inverse=True)[1], []
+    for i in mine:
+        if (joined[others] == joined[i]).all():
+            continue
+        first = np.searchsorted(cells, sets[i])
+        found = np.searchsorted(cells, sets[i], "right") - first
+        at = np.repeat(first - np.cumsum(found) + found, found) + np.arange(found.sum())
+        shared = np.bincount(holder[at], minlength=len(others))
+        for j in others[shared / np.maximum(len(sets[i]) + sizes - shared, 1) >= similarity]:
+            if joined[j] != joined[i]:
+                links.append((roots[i], roots[j]))
+                joined[joined == joined[j]] = joined[i]
+    a, b = zip(*links, strict=True) if links else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def remaining_links(members: DataFrame, cells: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links (``a``, ``b``) between classes whose texts share a band, after all their pairs are compared.
+
+    In each band, the texts outside its largest class are compared with all that
+    are not in their own class. Both sides are cut into blocks of bounded size,
+    and each pair of blocks is a group of its own.
+    """
+    held = members.join(roots.withColumnRenamed("node", "key"), "key", "left").join(cells.select("key", "size"), "key").select(
+        "key", "band", "size", F.coalesce("root", "key").alias("root"))
+    classes = held.groupBy("band", "root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    bands = classes.groupBy("band").agg(F.max(F.struct("n", "size", "root")).alias("main"), F.sum("n").alias("n"), F.sum("size").alias("size"))
+    parts = lambda n, size: F.ceil(F.greatest(n / BLOCK_TEXTS, size / BLOCK_BYTES))
+    # Of up to three texts in a band, the two drawn ones have met all others.
+    bands = bands.where("n > 3 and n > main.n").select(
+        "band", F.col("main.root").alias("main"), parts(F.col("n"), F.col("size")).alias("n_others"),
+        parts(F.col("n") - F.col("main.n"), F.col("size") - F.col("main.size")).alias("n_own"))
+    open_ = held.join(bands, "band")
+    one = lambda n: F.pmod(F.xxhash64("key", "band"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    rows = open_.where("root != main").select("key", "root", "band", one("n_own").alias("x"), every("n_others").alias("y"), F.lit(True).alias("own")).union(
+        open_.select("key", "root", "band", every("n_own").alias("x"), one("n_others").alias("y"), F.lit(False).alias("own")))
+    groups = rows.join(cells.select("key", "cells"), "key").groupBy("band", "x", "y")
+    return groups.applyInArrow(lambda table: linked_classes(table, similarity), "a bigint, b bigint").distinct()
+
+
+def near_duplicate_roots(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
+    """The smallest text key (``root``) of the class of every text (``node``) that differs from it.
+
+    Texts that share a band are first compared with two of them, which are drawn
+    anew for every band; that joins most groups with few comparisons. Where a
+    band still holds several classes, all pairs between them are compared.
     """
     spark = docs.sparkSession
     keys = F.arrow_udf(lambda texts: band_keys(texts, weighted), ArrayType(LongType()))
@@ -157,8 +213,11 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, weight
     members = spark.read.parquet(path).select("key", F.explode("bands").alias("band"))
     drawn = F.col("key").bitwiseXOR(F.col("band"))
     chosen = members.groupBy("band").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high")).where("low < high")
+    path = scratch_path(spark, "shared-bands")
+    members.join(chosen, "band").write.parquet(path)
+    members = spark.read.parquet(path)
     partner = F.explode(F.array(F.col("low").bitwiseXOR(F.col("band")), F.col("high").bitwiseXOR(F.col("band"))))
-    pairs = members.join(chosen, "band").select("key", partner.alias("other")).where("key != other")
+    pairs = members.select("key", partner.alias("other")).where("key != other")
     path = scratch_path(spark, "pairs")
     pairs.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct().write.parquet(path)
     pairs = spark.read.parquet(path)
@@ -171,13 +230,20 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, weight
     cells = F.arrow_udf(lambda texts: cell_sets(texts, weighted), BinaryType())
     path = scratch_path(spark, "cells")
     docs.select(text_key().alias("key"), "text").join(paired, "key", "left_semi").dropDuplicates(["key"]).select(
-        "key", cells("text").alias("cells")).write.parquet(path)
+        "key", cells("text").alias("cells")).select("*", F.octet_length("cells").alias("size")).write.parquet(path)
     cells = spark.read.parquet(path)
     compared = (
         pairs.join(cells.select(F.col("key").alias("a"), F.col("cells").alias("cells_a")), "a")
         .join(cells.select(F.col("key").alias("b"), F.col("cells").alias("cells_b")), "b")
     )
-    return compared.where(F.arrow_udf(jaccard, DoubleType())("cells_a", "cells_b") >= similarity).select("a", "b")
+    path = scratch_path(spark, "links")
+    compared.where(F.arrow_udf(jaccard, DoubleType())("cells_a", "cells_b") >= similarity).select("a", "b").write.parquet(path)
+    roots = connected(spark.read.parquet(path))
+
+    path = scratch_path(spark, "remaining-links")
+    remaining_links(members.select("key", "band"), cells, roots, similarity).write.parquet(path)
+    links = spark.read.parquet(path)
+    return roots if links.isEmpty() else connected(links.union(roots.select("node", "root")))
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weighted: bool = False) -> DataFrame:
@@ -188,10 +254,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, weig
     are only like their exact copies. An empty table gives no rows. With
     ``weighted``, repeated runs of words count as often as they occur.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "links")
-    near_duplicate_links(docs, similarity, weighted).write.parquet(path)
-    roots = connected(spark.read.parquet(path)).withColumnRenamed("node", "key")
+    roots = near_duplicate_roots(docs, similarity, weighted).withColumnRenamed("node", "key")
     return docs.select("doc_id", text_key().alias("key")).join(roots, "key", "left").select(
         "doc_id", "key", F.coalesce("root", "key").alias("root"))
 

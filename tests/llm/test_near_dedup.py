@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter, defaultdict
 
 from marquee.llm import near_dedup
@@ -73,6 +74,19 @@ def test_group_whose_ends_differ(spark):
     assert same_partition(found, dict(zip((i for i, _ in rows), expected_classes(rows), strict=True)))
 
 
+def test_edits_that_are_only_like_their_original(spark):
+    """A thousand edits of one text, each like the original but not like each other, are one class."""
+    original, draw = prose(11, 204).split(), random.Random(12)
+    rows = [(0, " ".join(original))]
+    for i in range(1, 1001):
+        words = list(original)
+        for part in range(4):
+            words[51 * part + draw.randint(5, 45)] = f"edit{i}x{part}"
+        rows.append((i, " ".join(words)))
+    found = near_dedup.near_duplicate_classes(documents(spark, rows)).collect()
+    assert len(found) == 1001 and len({r.root for r in found}) == len(set(expected_classes(rows))) == 1
+
+
 def test_weights_count_repeats(spark):
     phrase = prose(8, 6)
     rows = [(1, " ".join([phrase] * 3)), (2, " ".join([phrase] * 40))]
