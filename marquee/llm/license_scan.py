@@ -1,10 +1,11 @@
 """Find licence notices in documents by an exact set-similarity join with notice templates.
 
-A block of text holds a notice when it has enough of the notice's distinct words.
-Words are ordered by how many documents have them, rarest first. A block that
-meets a template's threshold must have one of the template's first few words in
-that order, so only such blocks are compared, and only as long as the words left
-over can still reach the threshold.
+A text holds a notice when enough of the notice's distinct words stand within a
+window a little longer than the notice; line breaks do not matter. Words are
+ordered by how many documents have them, rarest first. A text that meets a
+template's threshold must have one of the template's first few words in that
+order, so only such texts are compared, and only as long as the words left over
+can still reach the threshold. Windows are looked at in the texts that remain.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from marquee.llm.texts import as_bytes, words_of
 from marquee.sources.tables import read_table
 
 CONTAINMENT = 0.9
+EXTRA_WORDS = 4  # that may stand among those of a notice, as in 'under the terms of the'
 #: Phrases that name a licence wherever their words stand next to each other.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-#: Notices, each looked for in single lines.
+#: Notices, each looked for in windows of about its length.
 NOTICES = {
     "Licensed under the Apache License, Version 2.0": "apache-2.0",
     "Released under the MIT License": "mit",
@@ -44,6 +46,7 @@ class Templates:
     """Word sets of templates, indexed by their rarest words."""
 
     def __init__(self, texts: list[str], containment: float, frequency: dict[bytes, int]):
+        self.windows = [len(words_of(x.encode())) + EXTRA_WORDS for x in texts]
         self.sets = [frozenset(words_of(x.encode())) for x in texts]
         self.need = [math.ceil(containment * len(x) - 1e-9) for x in self.sets]
         ordered = sorted(frozenset().union(*self.sets), key=lambda w: (frequency.get(w, 0), w))
@@ -55,10 +58,7 @@ class Templates:
         self.rare = frozenset(self.prefixes)
 
     def matches(self, words: set[bytes]) -> dict[int, float]:
-        """The templates that a block with these words contains, with the share of their words it has.
-
-        A template whose words all belong to another one found is left out.
-        """
+        """The templates that a text with these words may contain, with the share of their words it has."""
         own = sorted(self.rank.keys() & words, key=self.rank.__getitem__)
         shared: Counter[int] = Counter()
         for at, word in enumerate(own):
@@ -67,8 +67,41 @@ class Templates:
                 if len(own) >= self.need[t] and shared[t] + left >= self.need[t]:
                     shared[t] += 1
         found = {t: len(self.sets[t] & words) for t in shared}
-        found = {t: n / len(self.sets[t]) for t, n in found.items() if n >= self.need[t]}
-        return {t: share for t, share in found.items() if not any(self.sets[t] < self.sets[u] for u in found)}
+        return {t: n / len(self.sets[t]) for t, n in found.items() if n >= self.need[t]}
+
+    def find(self, words: list[bytes]) -> dict[int, float]:
+        """The templates found in windows of a text, with the largest share of their words that one window has.
+
+        A template is left out where it only occurs inside another one that has all its words.
+        """
+        found = {t: self._spans(t, words) for t in self.matches(set(words))}
+        inside = lambda t, span: any(
+            self.sets[t] < self.sets[u] and low <= span[0] and span[1] <= high for u in found for low, high in found[u][0])
+        return {t: share for t, (spans, share) in found.items() if any(not inside(t, x) for x in spans)}
+
+    def _spans(self, t: int, words: list[bytes]) -> tuple[list[tuple[int, int]], float]:
+        """The shortest runs of words that have enough of a template, and the largest share in a window."""
+        own = [(i, w) for i, w in enumerate(words) if w in self.sets[t]]
+        held: Counter[bytes] = Counter()
+        spans, most, first = [], 0, 0
+        for n, (last, word) in enumerate(own):
+            held[word] += 1
+            while last - own[first][0] >= self.windows[t]:
+                gone = own[first][1]
+                held[gone] -= 1
+                if not held[gone]:
+                    del held[gone]
+                first += 1
+            if len(held) < self.need[t]:
+                continue
+            most, seen = max(most, len(held)), set()
+            for start, word in reversed(own[first:n + 1]):
+                seen.add(word)
+                if len(seen) == self.need[t]:
+                    break
+            if not spans or start > spans[-1][0]:
+                spans.append((start, last))
+        return spans, most / len(self.sets[t])
 
 
 def word_frequencies(docs: DataFrame, words: frozenset[bytes]) -> dict[bytes, int]:
@@ -108,15 +141,14 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, containment: fl
     notices = NOTICES if notices is None else notices
     every = frozenset(w for x in [*PHRASES, *notices] for w in words_of(x.encode()))
     frequency = word_frequencies(docs, every)
-    phrases, lines = Templates(list(PHRASES), 1.0, frequency), Templates(list(notices), containment, frequency)
+    phrases, templates = Templates(list(PHRASES), 1.0, frequency), Templates(list(notices), containment, frequency)
     fields = StructType.fromDDL(RESULT)
 
     def licences(texts: pa.Array) -> pa.Array:
         rows = []
         for text in as_bytes(texts):
-            text = text.as_buffer().to_pybytes()
-            words = words_of(text)
-            rare = (phrases.rare | lines.rare).intersection(words)
+            words = words_of(text.as_buffer().to_pybytes())
+            rare = (phrases.rare | templates.rare).intersection(words)
             places, base, labels, score = [], set(), set(), 0.0
             if rare & phrases.rare:
                 for t in phrases.matches(set(words)):
@@ -125,11 +157,10 @@ def scan(docs: DataFrame, notices: dict[str, str] | None = None, containment: fl
                         places += found
                         base.add(label)
                         score = 1.0
-            if rare & lines.rare:
-                for line in text.split(b"\n"):
-                    for t, share in lines.matches(set(words_of(line))).items():
-                        labels.add(list(notices.values())[t])
-                        score = max(score, share)
+            if rare & templates.rare:
+                for t, share in templates.find(words).items():
+                    labels.add(list(notices.values())[t])
+                    score = max(score, share)
             rows.append({
                 "n_words": len(words), "n_base": len(places), "first_word": min(places, default=None),
                 "last_word": max(places, default=None), "base_labels": ",".join(sorted(base)),

@@ -1,11 +1,20 @@
-"""Licence notices against a plain search, phrase by phrase and line by line."""
+"""Licence notices against a plain search, phrase by phrase and window by window."""
 
 from __future__ import annotations
 
 from marquee.llm import license_scan
 from tests.llm.made_up import documents, odd_rows, prose, words_of
 
-NOTICE_SETS = [(set(words_of(t)), label) for t, label in license_scan.NOTICES.items()]
+NOTICE_SETS = [(set(words_of(t)), len(words_of(t)) + 4, label) for t, label in license_scan.NOTICES.items()]
+
+
+def spans(notice: set, length: int, words: list[str]) -> list[tuple[int, int]]:
+    """All runs of words up to ``length`` that have nine tenths of a notice and no shorter such run inside."""
+    found = []
+    for i in range(len(words)):
+        if words[i] in notice and len(notice.intersection(words[i:i + length])) >= 0.9 * len(notice):
+            found.append((i, next(j for j in range(i, len(words)) if len(notice.intersection(words[i:j + 1])) >= 0.9 * len(notice))))
+    return [(i, j) for i, j in found if not any((i, j) != (a, b) and i <= a and b <= j for a, b in found)]
 
 
 def expected(text: str | None) -> tuple:
@@ -15,10 +24,10 @@ def expected(text: str | None) -> tuple:
         at = [i for i in range(len(words)) if words[i:i + len(wanted)] == wanted]
         places += at
         base |= {label} if at else set()
-    for line in (text or "").split("\n"):
-        own = set(words_of(line))
-        found = [(s, label) for s, label in NOTICE_SETS if len(s & own) >= 0.9 * len(s)]
-        labels |= {label for s, label in found if not any(s < other for other, _ in found)}
+    found = [(s, label, spans(s, length, words)) for s, length, label in NOTICE_SETS if len(s.intersection(words)) >= 0.9 * len(s)]
+    for s, label, own in found:
+        larger = [x for other, _, theirs in found if s < other for x in theirs]
+        labels |= {label for i, j in own if not any(a <= i and j <= b for a, b in larger)}
     return (len(words), len(places), min(places, default=None), max(places, default=None), ",".join(sorted(base)), ",".join(sorted(base | labels)))
 
 
@@ -45,5 +54,16 @@ def test_odd_rows(spark):
     assert by_id[63] == "bsd" and by_id[64] == "apache-2.0" and by_id[65] == ""
 
 
+def test_wrapped_and_scattered_notices(spark):
+    """Line breaks inside a notice do not hide it, and its words far apart are not one."""
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files"
+    bsd = " * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    both = "Licensed under CC BY-SA 4.0\nLicensed under CC BY 4.0"
+    scattered = " ".join(f"{w} {prose(i, 9)}" for i, w in enumerate("Licensed under the Apache License, Version 2.0".split()))
+    rows = [(1, mit), (2, bsd), (3, both), (4, scattered), (5, "Licensed under CC BY-SA\n4.0"), (6, "Licensed under the terms of the Apache License, Version 2.0")]
+    found = {r.doc_id: r.labels for r in license_scan.scan(documents(spark, rows)).select("doc_id", "licence.labels").collect()}
+    assert found == {1: "mit", 2: "bsd", 3: "cc-by,cc-by-4.0,cc-by-sa-4.0", 4: "", 5: "cc-by,cc-by-sa-4.0", 6: "apache-2.0"}
+
+
 def test_no_rows(spark):
     assert license_scan.scan(documents(spark, [])).count() == 0
