@@ -27,7 +27,7 @@ from marquee.sources.tables import read_table
 BUCKET_TEXTS = 10_000
 SLICE_ROWS = 50_000
 NO_ID = -(1 << 63)  # stands for a missing doc_id, which any other id outranks
-INDEX = "bucket bigint, n_rows bigint, levels array<bigint>, bits binary, digests binary, winners binary, copies binary"
+INDEX = "bucket bigint, levels array<bigint>, bits binary, digests binary, winners binary, copies binary"
 
 
 @F.arrow_udf(BinaryType())
@@ -85,7 +85,7 @@ def _index_bucket(texts: pd.DataFrame) -> pd.DataFrame:
     order = np.argsort(slots_of(digests, bits, levels))
     copies = texts["copies"].to_numpy()[order]
     return pd.DataFrame([{
-        "bucket": texts["bucket"].iloc[0], "n_rows": copies.sum(), "levels": levels, "bits": np.packbits(bits).tobytes(),
+        "bucket": texts["bucket"].iloc[0], "levels": levels, "bits": np.packbits(bits).tobytes(),
         "digests": digests[order].tobytes(), "winners": texts["winner"].to_numpy()[order].astype("<i8").tobytes(),
         "copies": copies.astype("<i8").tobytes(),
     }])
@@ -116,15 +116,16 @@ def _look_up_bucket(rows: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
 def look_up(digests: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
     """Add to rows (``digest``, ``doc_id``) the indexed ``winner`` and ``copies``; ``copies`` is 0 for a new text.
 
-    A bucket with many rows, as of a text copied very often, is looked up in
-    several slices, each with its own copy of the bucket.
+    A bucket into which many of the rows fall, as of a text copied very often, is
+    looked up in several slices, each with its own copy of the bucket.
     """
-    slices = F.ceil(F.col("n_rows") / SLICE_ROWS)
-    hot = index.where(F.col("n_rows") > SLICE_ROWS).select("bucket", slices.alias("slices"))
+    held = digests.groupBy(_bucket(buckets).alias("bucket")).agg(F.count(F.lit(1)).alias("n_rows"))
+    hot = held.where(F.col("n_rows") > SLICE_ROWS).select("bucket", F.ceil(F.col("n_rows") / SLICE_ROWS).alias("slices"))
     rows = digests.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID)).alias("id"), "digest",
                           _bucket(buckets).alias("bucket"), F.rand(7).alias("dice"))
     rows = rows.join(hot, "bucket", "left").withColumn("slice", F.floor(F.col("dice") * F.coalesce("slices", F.lit(1))))
-    copied = index.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), F.greatest(slices, F.lit(1)) - 1)))
+    last = F.coalesce("slices", F.lit(1)) - 1
+    copied = index.join(hot, "bucket", "left").withColumn("slice", F.explode(F.sequence(F.lit(0).cast("bigint"), last))).drop("slices")
     return (
         rows.select("bucket", "slice", "id", "digest").groupBy("bucket", "slice")
         .cogroup(copied.groupBy("bucket", "slice"))
@@ -146,7 +147,8 @@ def resolve(docs: DataFrame, history: DataFrame | None = None) -> DataFrame:
     docs.select("doc_id", text_digest("text").alias("digest")).write.parquet(path)
     digests = spark.read.parquet(path)
     seen = digests if history is None else history.select("doc_id", text_digest("text").alias("digest"))
-    buckets = max(math.ceil((digests if history is None else history).count() / BUCKET_TEXTS), 1)
+    rows = max(digests.count(), 0 if history is None else history.count())
+    buckets = max(math.ceil(rows / BUCKET_TEXTS), 1)
     stored = scratch_path(spark, "digest-index")
     build_index(seen, buckets).write.parquet(stored)
     found = look_up(digests, spark.read.parquet(stored), buckets)

@@ -55,6 +55,24 @@ def test_hot_bucket_is_sliced(spark, monkeypatch):
     assert len(found) == 400 and {(r.winner, r.copies) for r in found if r.id % 2} == {(399, 200)}
 
 
+def test_groups_stay_small_whatever_the_history(spark, monkeypatch):
+    """Many new texts, and one new text copied often, are looked up in small groups."""
+    monkeypatch.setattr(exact_dedup, "SLICE_ROWS", 50)
+    monkeypatch.setattr(exact_dedup, "BUCKET_TEXTS", 20)
+    look_up = exact_dedup._look_up_bucket
+
+    def bounded(rows, index):
+        assert len(rows) <= 120, len(rows)
+        return look_up(rows, index)
+
+    monkeypatch.setattr(exact_dedup, "_look_up_bucket", bounded)
+    rows = [(i, "copy" if i % 2 else f"text {i}") for i in range(400)]
+    for history in ([], [(1000, "text 2")]):
+        found = {r.id: (r.winner, r.copies) for r in exact_dedup.resolve(documents(spark, rows), documents(spark, history)).collect()}
+        assert len(found) == 400 and found[1] == (399, 200) and found[4] == (4, 1)
+        assert found[2] == ((1000, 1) if history else (2, 1))
+
+
 def test_perfect_hash_is_minimal():
     digests = np.frombuffer(b"".join(hashlib.sha256(str(i).encode()).digest() for i in range(5000)), np.uint8).reshape(-1, 32)
     bits, levels = exact_dedup.perfect_hash(digests)
