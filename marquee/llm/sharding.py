@@ -22,6 +22,9 @@ SHARDS = 8
 LOTS = 4096
 SLOT_ROWS = 20_000
 LOADS = ("size", "words", "rows")
+#: A run between blanks; in scripts that put none between words, every character.
+_UNSPACED = "".join(rf"\p{{Is{x}}}" for x in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+WORD = rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+"
 
 
 def place_lots(loads: np.ndarray, shards: int) -> np.ndarray:
@@ -50,7 +53,7 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     path = scratch_path(spark, "loads")
     docs.select(
         "doc_id", (F.octet_length(text) + F.lit(1).cast("bigint")).alias("size"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("bigint").alias("words"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
+        F.regexp_count(text, F.lit(WORD)).cast("bigint").alias("words"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
         F.xxhash64(text).alias("copies"),
     ).write.parquet(path)
     rows = spark.read.parquet(path)

@@ -50,6 +50,12 @@ def test_large_group_of_copies_is_split(spark):
     assert max(sizes.values()) < 1.1 * sum(sizes.values()) / 8
 
 
+def test_text_without_blanks_is_a_load(spark):
+    """Long texts in a script without blanks between words are spread by their length."""
+    rows = [(1, "two words"), (2, "東京は大きい都市です"), (3, "ภาษาไทย"), (4, "né à Paris")]
+    assert {r.doc_id: r.words for r in sharding.shard(documents(spark, rows)).collect()} == {1: 2, 2: 10, 3: 7, 4: 3}
+
+
 def test_placement_takes_the_best_fit():
     loads = np.array([[0.4, 0.1], [0.1, 0.4], [0.1, 0.4], [0.4, 0.1]])
     placed = sharding.place_lots(loads, 2)
