@@ -176,14 +176,20 @@ def theater_updates(payloads: DataFrame) -> DataFrame:
     return _data_per_day(payloads, "theater", "data_theater")
 
 
-def online_sales(payloads: DataFrame) -> DataFrame:
-    """Daily online sales rows of ranking pages: rows lacking a link or cells 2, 5, 6 are dropped."""
-    rows = html_pass.online_table_rows(distinct_payloads(payloads, "online_list"))
+def online_sales(payloads: DataFrame, number_pages: bool = False) -> DataFrame:
+    """Daily online sales rows of ranking pages: rows lacking a link or cells 2, 5, 6 are dropped.
+
+    With ``number_pages``, a column ``page`` tells the place of the row's page among
+    the day's distinct pages by their text, however they were stored.
+    """
+    page = ["page"] if number_pages else []
+    by_text = F.dense_rank().over(Window.partitionBy("day").orderBy("body")) if number_pages else F.lit(0)
+    rows = html_pass.online_table_rows(distinct_payloads(payloads, "online_list").withColumn("page", by_text))
     filled = F.col("href").isNotNull() & F.col("title").isNotNull()
     for c in ("c2", "c5", "c6"):
         filled = filled & (F.coalesce(F.length(c), F.lit(0)) > 0)
     return rows.where(filled).select(
-        "day", "pos", film_id_from_url(F.col("href")).alias("film_id"), F.col("title").alias("name"),
+        "day", *page, "pos", film_id_from_url(F.col("href")).alias("film_id"), F.col("title").alias("name"),
         parse_amount(F.col("c2")).alias("total_box"), F.col("c5").try_cast("int").alias("waste"),
         F.col("c6").try_cast("int").alias("man_time"),
     )
@@ -231,6 +237,20 @@ def lifetime_box(payloads: DataFrame) -> DataFrame:
     )
 
 
+def daily_online_sales(payloads: DataFrame, number_pages: bool = False) -> DataFrame:
+    """Daily online sales with the attributes that their films' detail pages give; see :func:`online_sales` for ``number_pages``."""
+    page = ["page"] if number_pages else []
+    return online_sales(payloads, number_pages).join(film_details(payloads), "film_id", "left").select(
+        "day", *page, "pos", "film_id", "name", "total_box", "waste", "man_time", "director", "actors", "duration", "tag", "location")
+
+
+def market_day_entries(payloads: DataFrame) -> DataFrame:
+    """The films of each day's market record: ``time``, ``pos`` in its list, ``market_name``, ``box_office``."""
+    films = F.from_json("data_movie", "array<struct<movieName: string, boxofficeNum: string>>")
+    return _data_per_day(payloads, "ranking", "data_movie").select("time", F.posexplode(films).alias("pos", "film")).select(
+        "time", "pos", F.col("film.movieName").alias("market_name"), F.col("film.boxofficeNum").try_cast("bigint").alias("box_office"))
+
+
 def market_day_records(payloads: DataFrame) -> DataFrame:
     """One record per day combining the ranking, summary, origin mix and genre mix responses (as JSON text)."""
     parts = {"ranking": "data_movie", "summary": "data_total", "origin_mix": "data_location", "genre_mix": "data_tag"}

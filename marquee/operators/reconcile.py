@@ -48,6 +48,14 @@ def conform_sales(online_day: DataFrame) -> DataFrame:
     )
 
 
+def sales_entries(online_sales: DataFrame) -> DataFrame:
+    """Daily online sales read from web pages, with the columns of :func:`conform_sales` and the ``page`` they stood on."""
+    return online_sales.select(
+        "page", "pos", F.date_format("day", "yyyy-MM-dd").alias("time"), "name", F.col("total_box").alias("cumulative_box"),
+        F.coalesce("location", F.lit("")).alias("location"), F.coalesce("actors", empty_array()).alias("actors"),
+        F.coalesce("tag", empty_array()).alias("type"), F.coalesce("director", F.lit("")).alias("director"))
+
+
 def with_title_key(df: DataFrame, name_col: str, aliases, stops, aliased_col: str = "aliased",
                    key_col: str = "title_key") -> DataFrame:
     """Add the aliased title and its matching key."""
@@ -58,11 +66,13 @@ def with_title_key(df: DataFrame, name_col: str, aliases, stops, aliased_col: st
 
 def cumulative_to_daily(observations: DataFrame, name_col: str = "movie_name",
                         order_cols: tuple[str, ...] = ("snap_day", "snap_id", "pos"),
-                        block: F.Column | None = None) -> DataFrame:
+                        block: F.Column | None = None, pass_nulls: bool = False) -> DataFrame:
     """Daily amounts from cumulative ones: each observation minus the previous one of the same film.
 
     The first observation keeps its whole value; drops (negative results) and
-    repeats (zeros) stay, so the daily amounts always sum to the last value.
+    repeats (zeros) stay, so the daily amounts always sum to the last value. An
+    unknown value gives an unknown difference, and so does the one after it; with
+    ``pass_nulls``, the next known value is compared with the last known one.
 
     A much-reported title must not land in one task, so the series is cut into
     blocks (by default the month of the first ordering column, which must be a
@@ -75,6 +85,8 @@ def cumulative_to_daily(observations: DataFrame, name_col: str = "movie_name",
     block = block if block is not None else F.substring(F.regexp_replace(order_cols[0], "-", ""), 1, 6)
     obs = observations.withColumn("_block", block)
     local = Window.partitionBy(name_col, "_block").orderBy(*order)
+    if pass_nulls:
+        return _between_known(obs, name_col, local, order)
     obs = obs.withColumn("_prev", F.lag("cumulative_box", 1).over(local)).withColumn(
         "_first", F.row_number().over(local) == 1
     )
@@ -90,6 +102,17 @@ def cumulative_to_daily(observations: DataFrame, name_col: str = "movie_name",
         "_block", "_prev", "_first", "_before", "_has_before")
 
 
+def _between_known(obs: DataFrame, name_col: str, local: Window, order: list[F.Column]) -> DataFrame:
+    """Differences between known values: the last one before an observation is in its block or carried over from earlier ones."""
+    earlier = lambda window: window.rowsBetween(Window.unboundedPreceding, -1)
+    known = F.col("cumulative_box").isNotNull()
+    ends = obs.groupBy(name_col, "_block").agg(F.max_by("cumulative_box", F.when(known, F.struct(*order))).alias("_last"))
+    carried = F.last("_last", ignorenulls=True).over(earlier(Window.partitionBy(name_col).orderBy("_block")))
+    before = F.coalesce(F.last("cumulative_box", ignorenulls=True).over(earlier(local)), "_carried", F.lit(0))
+    joined = obs.join(ends.select(name_col, "_block", carried.alias("_carried")), [name_col, "_block"], "left")
+    return joined.withColumn("online_box", F.col("cumulative_box") - before).drop("_block", "_carried")
+
+
 def market_entries(market_day: DataFrame) -> DataFrame:
     """One row per ranked film of each market day."""
     return market_day.select(
@@ -168,8 +191,9 @@ def reconcile_feeds(online_day: DataFrame, market_day: DataFrame, aliases, stops
     return reconcile_keyed(*keyed_feeds(online_day, market_day, aliases, stops))
 
 
-def reconcile_keyed(online_keyed: DataFrame, market: DataFrame) -> DataFrame:
-    """``reconcile_feeds`` over already keyed feeds."""
+def reconcile_keyed(online_keyed: DataFrame, market: DataFrame, order_cols: tuple[str, ...] = ("time", "snap_id", "pos"),
+                    pass_nulls: bool = False) -> DataFrame:
+    """``reconcile_feeds`` over already keyed feeds; see :func:`cumulative_to_daily` for the other arguments."""
     order = F.struct("snap_id", "pos")
     exact = market.groupBy("time", "title_key", F.col("market_aliased").alias("movie_name")).agg(
         F.min_by("box_office", order).alias("exact_box"), F.lit(True).alias("exact_found")
@@ -177,7 +201,7 @@ def reconcile_keyed(online_keyed: DataFrame, market: DataFrame) -> DataFrame:
     by_key = market.groupBy("time", "title_key").agg(
         F.min_by("box_office", order).alias("key_box"), F.lit(True).alias("key_found")
     )
-    online = cumulative_to_daily(online_keyed.withColumn("snap_day", F.col("time")))
+    online = cumulative_to_daily(online_keyed, order_cols=order_cols, pass_nulls=pass_nulls)
     joined = online.join(exact, ["time", "title_key", "movie_name"], "left").join(by_key, ["time", "title_key"], "left")
     total = F.when(F.col("exact_found"), F.col("exact_box")).when(F.col("key_found"), F.col("key_box"))
     return joined.select(

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.operators import catalog, extract
+from marquee.functions.titles import load_rules
+from marquee.operators import catalog, extract, reconcile
 from marquee.session import scratch_path
 from marquee.sources.tables import read_table, write_table
 
@@ -48,18 +49,40 @@ def extract_lifetime_box(spark: SparkSession, root: str) -> DataFrame:
 
 def online_sales_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Daily online sales with film attributes; each distinct detail page is parsed once. Writes the snapshots."""
-    payloads = _payloads(spark, root)
-    sales = extract.online_sales(payloads)
-    details = extract.film_details(payloads)
-    daily = sales.join(details, "film_id", "left").select(
-        "day", "pos", "film_id", "name", "total_box", "waste", "man_time", "director", "actors", "duration", "tag",
-        "location",
-    )
+    daily = extract.daily_online_sales(_payloads(spark, root))
     out = f"{scratch_path(spark, 'online-sales')}/online_day_rows"
     write_table(daily, out)
     return spark.read.parquet(out)
 
 
+def write_film_facts(spark: SparkSession, root: str, out: str) -> dict[str, str]:
+    """From stored web pages and ranking responses to reconciled daily film facts.
+
+    Pages are parsed once into the daily online sales, which meet the day's market
+    record by title. Writes the sales, the facts, the entries without a match and
+    the counts of both; returns the paths. The order in which payloads were stored
+    makes no difference.
+    """
+    payloads = _payloads(spark, root)
+    aliases, stops = load_rules(read_table(spark, root, "title_rules"))
+    paths = {name: f"{out}/{name}" for name in ("online_sales", "film_daily", "unmatched", "match_summary")}
+    write_table(extract.daily_online_sales(payloads, number_pages=True), paths["online_sales"])
+    online = reconcile.sales_entries(spark.read.parquet(paths["online_sales"]))
+    online = reconcile.with_title_key(online, "name", aliases, stops, "movie_name")
+    market = reconcile.with_title_key(extract.market_day_entries(payloads), "market_name", aliases, stops, "market_aliased")
+    write_table(market.where("title_key != ''").withColumn("snap_id", F.lit(0)), f"{out}/market")
+    market = spark.read.parquet(f"{out}/market")
+    write_table(reconcile.reconcile_keyed(online, market, order_cols=("time", "page", "pos"), pass_nulls=True), paths["film_daily"])
+    write_table(reconcile.unmatched_keyed(online, market), paths["unmatched"])
+    write_table(reconcile.match_summary(reconcile.match_flags_keyed(online, market)), paths["match_summary"])
+    return paths
+
+
+def payloads_to_film_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Daily film facts straight from the raw crawl."""
+    return spark.read.parquet(write_film_facts(spark, root, scratch_path(spark, "film-facts"))["film_daily"])
+
+
 def area_extraction(spark: SparkSession, root: str) -> DataFrame:
     """Daily province revenue facts from stored province responses; writes them as area rows."""
     out = f"{scratch_path(spark, 'area-extraction')}/area_daily"

@@ -164,7 +164,7 @@ def lifetime_cards(html: str) -> list[dict]:
 
 # ---- Spark side ---------------------------------------------------------------------------------------------
 
-ONLINE_SCHEMA = "day date, url string, pos int, href string, title string, c2 string, c5 string, c6 string"
+ONLINE_SCHEMA = "day date, url string, page int, pos int, href string, title string, c2 string, c5 string, c6 string"
 DETAIL_SCHEMA = (
     "day date, url string, director_titles array<string>, "
     "location_titles array<string>, tag_titles array<string>, duration_text string, actor_texts array<string>"
@@ -188,11 +188,11 @@ def _map(pages: DataFrame, fn, schema: str) -> DataFrame:
 
 
 def online_table_rows(pages: DataFrame) -> DataFrame:
-    """One row per table body row of ``online_list`` pages (``day, url, body``)."""
+    """One row per table body row of ``online_list`` pages (``day, url, page, body``; ``page`` numbers a day's pages)."""
     def fn(row):
-        return [{"day": row.day, "url": row.url, "pos": i, **r} for i, r in enumerate(online_rows(row.body))]
+        return [{"day": row.day, "url": row.url, "page": row.page, "pos": i, **r} for i, r in enumerate(online_rows(row.body))]
 
-    return _map(pages.select("day", "url", "body"), fn, ONLINE_SCHEMA)
+    return _map(pages.select("day", "url", "page", "body"), fn, ONLINE_SCHEMA)
 
 
 def detail_page_items(pages: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def write_documents(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write rows as JSON-lines documents, one file per partition."""
-    df.write.mode(mode).json(path)
+def write_documents(df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
+    """Write rows as JSON-lines documents; with ``partition_by``, in one folder per value of these columns."""
+    writer = df.write.mode(mode)
+    (writer.partitionBy(*partition_by) if partition_by else writer).json(path)

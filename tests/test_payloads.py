@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from marquee.operators import catalog, extract
 
@@ -146,3 +147,53 @@ def test_json_extraction_matches_reference_sql(spark, data_dir):
         con = duck(root)
         assert_same_rows(jobs.parse_daily_ranking(spark, root), con, payloads_sql.PARSE_DAILY_RANKING)
         assert_same_rows(jobs.area_extraction(spark, root), con, payloads_sql.AREA_EXTRACTION)
+
+
+def ranking(*films: tuple[str, str]) -> str:
+    """A made-up ranking response of (title, day revenue)."""
+    return json.dumps({"status": "success", "data": [{"movieName": name, "boxofficeNum": box} for name, box in films]})
+
+
+def listing(*films: tuple[str, str]) -> str:
+    """A made-up online ranking page of (title, revenue to date)."""
+    row = "<tr><td><a href='/film/{0}/boxoffice' title='{1}'>{1}</a></td><td>{2}</td><td>-</td><td>-</td><td>1</td><td>2</td></tr>"
+    return "<table><tbody>" + "".join(row.format(70 + i, *film) for i, film in enumerate(films)) + "</tbody></table>"
+
+
+def test_facts_from_raw_payloads_in_any_order(spark):
+    from marquee.plans import payloads as jobs
+    from marquee.session import scratch_path
+
+    days = [dt.date(2019, 1, 31), dt.date(2019, 2, 1), dt.date(2019, 2, 2), dt.date(2019, 3, 1)]
+    stored = [
+        (days[0], "online_list", "l", "l", 200, listing(("甲(3D)", "100"), ("乙", "--"), ("丙", "5"))),
+        (days[1], "online_list", "l", "l", 200, listing(("甲", "--"), ("乙", "7"))),
+        # Two pages of one day: the text that sorts first comes first.
+        (days[2], "online_list", "l", "l", 200, listing(("甲", "140"))),
+        (days[2], "online_list", "l", "l", 200, listing(("甲", "160"), ("丁", "1"))),
+        (days[3], "online_list", "l", "l", 200, listing(("甲", "150"), ("乙", "--"))),
+        (days[0], "film_detail", "http://example.org/film/70", "x", 200, DETAIL_PAGE),
+        (days[0], "ranking", "r", "r", 200, ranking(("甲 ", "9"), ("甲", "10"), ("丙", "bad"))),
+        (days[0], "ranking", "r", "r", 200, ranking(("甲", "8"))),
+        (days[1], "ranking", "r", "r", 500, ranking(("甲", "11"))),
+        (days[3], "ranking", "r", "r", 200, ranking(("乙", "12"))),
+    ]
+    rules = [(1, "alias", r"\(.*\)", ""), (2, "stop", "特别版", "")]
+    # Aliased title, market total and online revenue since the last known value. Of two responses for a day the smaller
+    # text counts; in it, the entry of exactly the same title.
+    want = [
+        ("2019-01-31", "丙", None, 5), ("2019-01-31", "乙", None, None), ("2019-01-31", "甲", 10, 100),
+        ("2019-02-01", "乙", None, 7), ("2019-02-01", "甲", None, None),
+        ("2019-02-02", "丁", None, 1), ("2019-02-02", "甲", None, 20), ("2019-02-02", "甲", None, 40),
+        ("2019-03-01", "乙", 12, None), ("2019-03-01", "甲", None, -10),
+    ]
+    for order in (stored, [*reversed(stored), *stored[:3]]):
+        root = scratch_path(spark, "crawl")
+        payloads(spark, order).write.parquet(f"{root}/web_payloads.parquet")
+        spark.createDataFrame(rules, "pos int, stage string, pattern string, replacement string").write.parquet(f"{root}/title_rules.parquet")
+        paths = jobs.write_film_facts(spark, root, f"{root}/out")
+        facts = spark.read.parquet(paths["film_daily"]).collect()
+        assert sorted((tuple(r)[:4] for r in facts), key=repr) == sorted(want, key=repr)
+        assert {r.director for r in facts if r.movie_name == "甲"} == {"导一"}
+        assert tuple(spark.read.parquet(paths["match_summary"]).first()) == (10, 7, 3)
+        assert ("甲(3D)" in {r.name for r in spark.read.parquet(paths["unmatched"]).collect()}) is False
