@@ -10,10 +10,11 @@ special tokens, are encoded whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
+import threading
 from array import array
-from functools import lru_cache
 from itertools import compress, islice
 from operator import not_
 
@@ -22,11 +23,18 @@ import numpy as np
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
 MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 130 MB
-KEPT_PIECES = 50_000  # and those that its Python worker keeps for the next task, about 10 MB
+KEPT_PIECES = 400_000  # and those that its Python worker keeps for the next task
+IDLE_SECONDS = 3.0  # after which a worker without a next task forgets them all
 GROUP_LETTERS = 500_000  # texts whose new pieces are encoded together; a longer text is a group of its own
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
 _UNEVEN = re.compile(r"[^\S\n]|(?<=.)\n|^\n?$|<\||[\x1c-\x1f]", re.DOTALL)
+#: Byte-level vocabularies write each byte as a character: visible ones as themselves, the others as those from 256 on.
+_VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTE_LETTERS = np.zeros(256, "<u2")
+_BYTE_LETTERS[_VISIBLE] = _VISIBLE
+_BYTE_LETTERS[_BYTE_LETTERS == 0] = np.arange(256, 512 - len(_VISIBLE))
+_LINE_BREAK = chr(_BYTE_LETTERS[ord("\n")])
 _ANY_UNEVEN = re.compile(r"[^\S\n ]|[^ ]\n|\n? {2}|\n |<\||[\x1c-\x1f]")  # whether one of several is, with blanks around each
 
 
@@ -52,8 +60,13 @@ class Encoder:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import Split
 
         self.library = Tokenizer.from_file(path)
+        # Words of letters alone are never cut further, so they can skip the library's search for places to cut.
+        self.merger = Tokenizer(self.library.model)
+        self.merger.pre_tokenizer = Split(_LINE_BREAK, "isolated")
+        self.path = path
         self.known: dict[str, bytes | None] = {}
         self.end = array("I", [END_ID]).tobytes()
         self.stops = dict(zip(",.", self._ids([",", "."]), strict=True))
@@ -62,11 +75,17 @@ class Encoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", x.ids).tobytes() for x in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, keys: list[str]) -> list[bytes]:
-        """The ids of words that each follow a blank, encoded many at a time with line breaks between them."""
-        lines = ["\n".join([_piece(x) for x in keys[i:i + 256]]) + "\n" for i in range(0, len(keys), 256)]
-        ids = array("I")
-        for found in self.library.encode_batch_fast(lines, add_special_tokens=False):
+    def _words(self, keys: list[str], letters: bool = False) -> list[bytes]:
+        """The ids of words that each follow a blank, encoded many at a time with line breaks between them.
+
+        ``letters`` says that they have nothing but letters.
+        """
+        lines, ids = ["\n".join([_piece(x) for x in keys[i:i + 256]]) + "\n" for i in range(0, len(keys), 256)], array("I")
+        library = self.library
+        if letters:
+            library = self.merger
+            lines = [_BYTE_LETTERS[np.frombuffer(x.encode(), np.uint8)].tobytes().decode("utf-16-le") for x in lines]
+        for found in library.encode_batch_fast(lines, add_special_tokens=False):
             ids.extend(found.ids)
         ends = np.flatnonzero(np.frombuffer(ids, "u4") == self.line_break[0]) * 4
         data, begins = ids.tobytes(), np.append(0, ends + 4)[:-1]
@@ -85,7 +104,9 @@ class Encoder:
         closed = [x for x in new if x[-1] in self.stops and x[-2:-1].isalpha() and x[0] not in "\0\n"]
         words = {x for x in new if x[0] not in "\0\n"}.difference(closed)
         words = list(words.union(x[:-1] for x in closed).difference(known))
-        known.update(zip(words, self._words(words), strict=True))
+        for letters in (True, False):
+            own = [x for x in words if x.isalpha() is letters]
+            known.update(zip(own, self._words(own, letters), strict=True))
         known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in closed)
         others = [x for x in new if x[0] in "\0\n"]
         known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
@@ -107,8 +128,13 @@ class Encoder:
         return done
 
     def rest(self) -> None:
-        """Forget all but the pieces met first; called at the end of a task, as other jobs may use the worker next."""
+        """Forget all but the pieces met first; called at the end of a task. If no other follows soon, all memory is given back."""
         self.known = dict(islice(self.known.items(), KEPT_PIECES))
+        timer = threading.Timer(IDLE_SECONDS, _forget, [self])
+        timer.daemon = True
+        with _lock:
+            _resting[:] = [self, timer]
+        timer.start()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each whole text and the closing id; null counts as empty."""
@@ -147,7 +173,26 @@ class Encoder:
         return done
 
 
-@lru_cache(maxsize=1)
+_lock = threading.Lock()
+_resting: list = []  # this worker's encoder between two tasks, and the timer that will drop it
+
+
+def _forget(resting: Encoder) -> None:
+    with _lock:
+        if not _resting or _resting[0] is not resting:
+            return
+        _resting.clear()
+        resting.known.clear()
+    del resting.library, resting.merger
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # the C library may keep what was freed
+        trim(0)
+
+
 def encoder(path: str) -> Encoder:
-    """The encoder of this Python worker, which keeps what it has learned from one task to the next."""
-    return Encoder(path)
+    """An encoder for a task: the one that the last task of this Python worker left, with what it learned, or a new one."""
+    with _lock:
+        found, timer = _resting or (None, None)
+        _resting.clear()
+    if timer:
+        timer.cancel()
+    return found if found and found.path == path else Encoder(path)
