@@ -7,7 +7,6 @@ up the rows of a text's n-grams in numpy.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from marquee.sources.tables import read_table
 BUCKETS = 1 << 14
 SMOOTHING = 0.5
 UNDECIDED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -95,7 +93,7 @@ class LanguageModel:
         @F.arrow_udf("lang string, score double")
         def language(texts: pa.Array) -> pa.Array:
             model = shared.value
-            lettered = np.array([bool(_LETTER.search(x.as_py() or "")) for x in texts], bool)
+            lettered = np.array([any(map(str.isalpha, x.as_py() or "")) for x in texts], bool)
             lettered &= bool(model.languages)
             odds = model.scores(as_bytes(texts))
             best = odds.argmax(axis=1)

@@ -22,8 +22,8 @@ import numpy as np
 
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
-MAX_PIECES = 600_000  # distinct pieces that a task remembers, about 130 MB
-KEPT_PIECES = 400_000  # and those that its Python worker keeps for the next task
+MAX_PIECES = 800_000  # distinct pieces that a task remembers, about 170 MB
+KEPT_PIECES = 600_000  # and those that its Python worker keeps for the next task
 IDLE_SECONDS = 3.0  # after which a worker without a next task forgets them all
 GROUP_LETTERS = 500_000  # texts whose new pieces are encoded together; a longer text is a group of its own
 _PIECES = re.compile(r"\s*\S+|\s+")
