@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Everything the key drops besides stop phrases: ASCII punctuation, digits,
-# Latin letters and white space.
-KEY_DROP_PATTERN = r"[!-/:-@\[-`{-~0-9A-Za-z\s]"
+# Latin letters and white space, wide and non-breaking blanks included.
+KEY_DROP_PATTERN = r"[!-/:-@\[-`{-~0-9A-Za-z\s\x{A0}\x{3000}]"
 
 
 def _java_replacement(text: str) -> str:

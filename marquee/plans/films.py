@@ -182,14 +182,7 @@ def write_rating_libsvm(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 def rating_libsvm_export(spark: SparkSession, root: str) -> DataFrame:
     """LIBSVM lines of the rating sets, written per split and returned."""
-    out = scratch_path(spark, "rating-libsvm")
-    write_rating_libsvm(spark, root, out)
-    return spark.read.text(f"{out}/train").withColumn("split", F.lit("train")).unionByName(
-        spark.read.text(f"{out}/test").withColumn("split", F.lit("test"))
-    ).join(
-        rating_lines(rating_rows(spark, root)).select("split", "movie_name", F.col("line").alias("value")),
-        ["split", "value"],
-    ).select("split", "movie_name", F.col("value").alias("line"))
+    return write_rating_libsvm(spark, root, scratch_path(spark, "rating-libsvm"))
 
 
 def prediction_report(spark: SparkSession, root: str) -> DataFrame:
