@@ -1,11 +1,16 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on words that mark toxic documents
-and one on words that mark ordinary ones. Each window of a text is compressed with
-both and with none; one that gets shorter with the toxic dictionary than otherwise
-by a calibrated share of its length is a hit. The number of distinct hits gives the probability. Abuse is
-scattered in single words, so a window is one word, repeated because zstandard
-saves nothing on a few bytes alone.
+Two zstandard dictionaries are trained on passages of labelled texts: one on those
+that mark toxic documents, one on those that ordinary documents have as well. Windows
+of a text are compressed with each of them and with none; one that gets shorter
+with the toxic dictionary than otherwise by a calibrated share of its length is a
+hit. The number of distinct hits gives the probability.
+
+Abuse may be scattered in single words or be a phrase of ordinary ones, so every
+word is a window, and so is every run of ``WINDOW`` words that begins with two
+words that follow each other in the toxic dictionary: only there can the dictionary
+save more than it saves on the words alone. A window is repeated, because zstandard
+saves nothing on a few bytes.
 """
 
 from __future__ import annotations
@@ -26,54 +31,88 @@ from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
 TRAINING_DOCUMENTS = 50_000  # labelled documents learned from, at most about so many
-DICTIONARY_BYTES = (64, 128, 256, 512, 1024)  # sizes tried
-LEAST_DOCUMENTS = 5  # a word has to mark so many
-GAINS = (40, 50, 55, 60, 65, 70, 80)  # percent of a word saved that may make a hit
+PASSAGES = (1, 2, 4)  # words of the passages that dictionaries are trained on
+WINDOW = 4
+LEAST_DOCUMENTS = 3  # toxic ones that a passage has to be in
+#: How unlikely it has to be that a passage is in so many toxic documents by chance, as a natural logarithm; one pair
+#: of dictionaries is trained for each.
+EVIDENCE = (6, 12, 24)
+GAINS = (40, 50, 55, 60, 65, 70, 80)  # percent of a window saved that may make a hit
 REPEATS = 3
-MOST_HITS = 10
 THRESHOLD = 0.3
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
-        window_log=12, hash_log=12, chain_log=12, search_log=4, min_match=4, strategy=zstandard.STRATEGY_LAZY,
-        write_content_size=False, write_checksum=False, write_dict_id=False)
+        window_log=max(12, len(dictionary).bit_length() + 1), hash_log=12, chain_log=12, search_log=4, min_match=4,
+        strategy=zstandard.STRATEGY_LAZY, write_content_size=False, write_checksum=False, write_dict_id=False)
     content = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=parameters)
 
 
+class Dictionaries:
+    """What a toxic and an ordinary dictionary are made of: passages, the one that costs least to refer to last."""
+
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes]):
+        self.toxic, self.ordinary = (b" " + b" ".join(x) + b" " for x in (toxic, ordinary))
+        self.follow: dict[bytes, set[bytes]] = {}
+        for words in map(bytes.split, toxic):
+            for word, after in zip(words, words[1:], strict=False):
+                self.follow.setdefault(word, set()).add(after)
+
+
 class Scanner:
     """Counts the distinct windows of texts that the toxic dictionary shortens more than the ordinary one."""
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
-        self.toxic, self.others = _compressor(toxic), [_compressor(ordinary), _compressor(b" " * 8)]
+    def __init__(self, trained: Dictionaries):
+        self.follow = trained.follow
+        self.toxic = _compressor(trained.toxic.rjust(8))
+        self.others = [_compressor(trained.ordinary.rjust(8)), _compressor(b" " * 8)]
         self.plain: set[bytes] = set()
         self.gains: dict[bytes, int] = {}
 
-    def hits(self, text: bytes) -> list[int]:
-        """The number of distinct windows that gain at least each of ``GAINS``."""
-        windows = set(words_of(text)) - self.plain
-        for word in windows - self.gains.keys():
-            window = b" " + (word + b" ") * REPEATS
-            otherwise = min(len(x.compress(window)) for x in self.others)
-            gain = 100 * (otherwise - len(self.toxic.compress(window))) // (len(word) + 1)
+    def _learn(self, windows: set[bytes]) -> None:
+        for window in windows - self.gains.keys() - self.plain:
+            repeated = b" " + (window + b" ") * REPEATS
+            otherwise = min(len(x.compress(repeated)) for x in self.others)
+            gain = 100 * (otherwise - len(self.toxic.compress(repeated))) // (len(window) + 1)
             if gain >= GAINS[0]:
-                self.gains[word] = gain
+                self.gains[window] = gain
             else:
-                self.plain.add(word)
-        gains = [self.gains[w] for w in windows if w in self.gains]
+                self.plain.add(window)
+
+    def hits(self, text: bytes) -> list[int]:
+        """The number of distinct windows that gain at least each of ``GAINS``; of runs that overlap, the first counts."""
+        words = words_of(text)
+        single = set(words)
+        runs = []
+        if not single.isdisjoint(self.follow):
+            after = self.follow.get
+            runs = [(i, b" ".join(words[i:i + WINDOW])) for i, (word, following) in enumerate(zip(words, words[1:], strict=False))
+                    if following in after(word, ())]
+        self._learn(single.union(run for _, run in runs))
+        gains = [self.gains[w] for w in single if w in self.gains]
+        runs = [(i, run, self.gains[run]) for i, run in runs if run in self.gains]
+        found = []
+        for least in GAINS:
+            distinct, free = set(), 0
+            for i, run, gain in runs:
+                if i >= free and gain >= least:
+                    distinct.add(run)
+                    free = i + WINDOW
+            found.append(sum(g >= least for g in gains) + len(distinct))
         if len(self.plain) > 500_000:  # what a task remembers is bounded
             self.plain.clear()
         if len(self.gains) > 100_000:
             self.gains.clear()
-        return [min(sum(g >= least for g in gains), MOST_HITS) for least in GAINS]
+        return found
 
 
-def count_hits(dictionaries: list[tuple[bytes, bytes]], text: str | Column) -> Column:
+def count_hits(dictionaries: list[Dictionaries], text: str | Column) -> Column:
     """The hits of a text column with each pair of dictionaries, for each of ``GAINS``, in one array."""
 
     def hits(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanners = [Scanner(*x) for x in dictionaries]
+        scanners = [Scanner(x) for x in dictionaries]
         for texts in batches:
             texts = [x.as_buffer().to_pybytes() for x in as_bytes(texts)]
             yield pa.array([[n for s in scanners for n in s.hits(x)] for x in texts], pa.list_(pa.int32()))
@@ -82,59 +121,85 @@ def count_hits(dictionaries: list[tuple[bytes, bytes]], text: str | Column) -> C
     return F.arrow_udf(hits, ArrayType(IntegerType()))(text)
 
 
-def train_dictionaries(labelled: DataFrame) -> list[tuple[bytes, bytes]]:
-    """Pairs of dictionaries for toxic and ordinary text, of several sizes, from rows (``text``, ``toxic``).
-
-    Each is filled with the words whose share of documents in its own class
-    exceeds that in the other most clearly, the strongest last.
-    """
+def _count_passages(docs: DataFrame, among: set[bytes] | None = None) -> DataFrame:
+    """In how many of ``docs`` each passage stands (``passage``, ``n``), either of all passages or of those ``among`` them."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = [Counter(), Counter()]
         for batch in batches:
-            for text, toxic in zip(as_bytes(batch.column(0)), batch.column(1).to_pylist(), strict=True):
-                counts[toxic].update(set(words_of(text.as_buffer().to_pybytes())))
-        for toxic, own in enumerate(counts):
-            yield pa.record_batch([pa.array(list(own), pa.binary()), pa.array([toxic] * len(own), pa.int32()),
-                                   pa.array(list(own.values()), pa.int64())], ["word", "toxic", "n"])
+            counts: Counter[bytes] = Counter()
+            for text in as_bytes(batch.column(0)):
+                words = words_of(text.as_buffer().to_pybytes())
+                found = {b" ".join(words[i:i + n]) for n in PASSAGES for i in range(len(words) - n + 1)}
+                counts.update(found if among is None else found & among)
+            yield pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["passage", "n"])
+
+    return docs.select("text").mapInArrow(count, "passage binary, n bigint").groupBy("passage").agg(F.sum("n").alias("n"))
+
 
+def train_dictionaries(labelled: DataFrame) -> list[Dictionaries]:
+    """Pairs of dictionaries for toxic and ordinary text, one for each of ``EVIDENCE``, from rows (``text``, ``toxic``).
+
+    Passages that are in several toxic documents are counted in the ordinary ones
+    too. Those that toxic documents have more often than chance explains make the
+    toxic dictionary, whose size follows from their number; the other one gets the
+    commonest of the rest, up to the same size.
+    """
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
-    n = [max(sizes.get(k, 0), 1) for k in (0, 1)]
-    parts = labelled.select("text", F.col("toxic").cast("int")).mapInArrow(count, "word binary, toxic int, n bigint")
-    words = parts.groupBy("word").agg(*(F.sum(F.when(F.col("toxic") == k, F.col("n")).otherwise(0)).alias(f"n{k}") for k in (0, 1)))
-    excess = F.col("n1") / n[1] - F.col("n0") / n[0]
-    words = words.where(F.col("n0") + F.col("n1") >= LEAST_DOCUMENTS).withColumn(
-        "mark", excess / F.sqrt((F.col("n0") + F.col("n1")) / sum(n)))
-    content = {}
-    for sign in (1, -1):
-        top = words.where(F.col("mark") * sign > 0).orderBy((F.col("mark") * -sign).asc(), "word").limit(max(DICTIONARY_BYTES) // 2)
-        content[sign] = [bytes(r["word"]) for r in top.collect()]
-    return [(_fill(content[1], size), _fill(content[-1], size)) for size in DICTIONARY_BYTES]
-
-
-def _fill(words: list[bytes], size: int) -> bytes:
-    """As many of the words as fit, the first one last, where a match costs least."""
-    fitting = np.cumsum([len(w) + 1 for w in words]) < size
-    return (b" " + b" ".join([w for w, fits in zip(words, fitting, strict=True) if fits][::-1]) + b" ").rjust(8)
-
-
-def calibrate(hits: DataFrame) -> tuple[int, list[float]]:
-    """Which way of counting hits tells most, and the probability for each number of hits, from rows (``hits``, ``toxic``)."""
-    counts = np.zeros((len(DICTIONARY_BYTES) * len(GAINS), MOST_HITS + 1, 2))
-    for r in hits.select("toxic", F.posexplode("hits").alias("way", "n")).groupBy("way", "n", "toxic").count().collect():
+    share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
+    # The labelled documents are bounded in number, and so are the passages that several of them share.
+    toxic = {bytes(r["passage"]): r["n"] for r in _count_passages(labelled.where("toxic = 1")).where(F.col("n") >= LEAST_DOCUMENTS).collect()}
+    ordinary = {bytes(r["passage"]): r["n"] for r in _count_passages(labelled.where("toxic = 0"), set(toxic)).collect()}
+    marks, rest = {}, []
+    for passage, n in toxic.items():
+        expected = share * (n + ordinary.get(passage, 0))
+        if n > expected:
+            marks[passage] = n * np.log(n / expected) - n + expected  # Chernoff's bound for a Poisson count
+        else:
+            rest.append(passage)
+    rest.sort(key=lambda x: (-ordinary[x], x))
+    trained = []
+    for least in EVIDENCE:
+        marking = _without_parts([x for x, evidence in marks.items() if evidence >= least])
+        marking.sort(key=lambda x: (toxic[x], x))
+        fitting = np.cumsum([len(x) + 1 for x in rest]) <= sum(len(x) + 1 for x in marking)
+        trained.append(Dictionaries(marking, [x for x, fits in zip(rest, fitting, strict=True) if fits][::-1]))
+    return trained
+
+
+def _without_parts(passages: list[bytes]) -> list[bytes]:
+    """The passages that are not part of a longer one in the list."""
+    parts = {b" ".join(words[i:i + n]) for words in map(bytes.split, passages)
+             for n in range(1, len(words)) for i in range(len(words) - n + 1)}
+    return [x for x in passages if x not in parts]
+
+
+def calibrate(hits: DataFrame) -> tuple[int, float, list[tuple[int, float]]]:
+    """How to read hits, from rows (``hits``, ``toxic``): the way of counting them that tells most, the probability
+    without any, and each number of hits from which it is higher, with the probability from there on.
+    """
+    rows = hits.select("toxic", F.posexplode("hits").alias("way", "n")).groupBy("way", "n", "toxic").count().collect()
+    if not rows:
+        return 0, 0.5, []
+    counts = np.zeros((len(EVIDENCE) * len(GAINS), max(r["n"] for r in rows) + 1, 2))
+    for r in rows:
         counts[r["way"], r["n"], r["toxic"]] = r["count"]
     prior = (counts[0, :, 1].sum() + 1) / (counts[0].sum() + 2)
     chances = (counts[:, :, 1] + 2 * prior) / (counts.sum(axis=2) + 2)
     loss = -(counts[:, :, 1] * np.log(chances) + counts[:, :, 0] * np.log(1 - chances)).sum(axis=1)
     best = int(loss.argmin())
-    return best, np.maximum.accumulate(chances[best]).tolist()
+    # Numbers of hits that no labelled text has say nothing of their own.
+    seen = np.flatnonzero(counts[best].sum(axis=1))
+    rising = np.maximum.accumulate(np.where(seen > 0, chances[best, seen], chances[best, 0]))
+    steps = [(int(n), float(p)) for n, p, before in zip(seen, rising, [chances[best, 0], *rising], strict=False) if p > before]
+    return best, float(chances[best, 0]), steps
 
 
 def toxicity(docs: DataFrame, labelled: DataFrame) -> Column:
     """A column with the probability that ``text`` of ``docs`` is toxic, learned from rows (``text``, ``toxic``).
 
     Null texts count as empty and get the probability of a text without hits.
-    Without labelled rows every text gets one half.
+    Equal texts get equal probabilities, however often they repeat, and a text is read whole,
+    however long it is. Without labelled rows every text gets one half.
     """
     path = scratch_path(docs.sparkSession, "labelled")
     labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("toxic in (0, 1)").write.parquet(path)
@@ -142,9 +207,12 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> Column:
     # Thresholds are set on texts that the dictionaries were not trained on.
     first_half = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
     dictionaries = train_dictionaries(labelled.where(first_half))
-    best, chances = calibrate(labelled.where(~first_half).select("toxic", count_hits(dictionaries, "text").alias("hits")))
-    size, gain = divmod(best, len(GAINS))
-    return F.element_at(F.array(*map(F.lit, chances)), count_hits([dictionaries[size]], "text")[gain] + 1)
+    best, chance, steps = calibrate(labelled.where(~first_half).select("toxic", count_hits(dictionaries, "text").alias("hits")))
+    level, gain = divmod(best, len(GAINS))
+    n, score = count_hits([dictionaries[level]], "text")[gain], F
+    for least, higher in reversed(steps):
+        score = score.when(n >= least, higher)
+    return score.otherwise(chance) if steps else F.lit(chance)
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
