@@ -10,13 +10,14 @@ Abuse may be scattered in single words or be a phrase of ordinary ones, so every
 word is a window, and so is every run of ``WINDOW`` words that begins with two
 words that follow each other in the toxic dictionary: only there can the dictionary
 save more than it saves on the words alone. A window is repeated, because zstandard
-saves nothing on a few bytes.
+saves nothing on a few bytes. Words that ordinary texts use and that only happen to be
+part of a marking word are no hits, although the toxic dictionary shortens them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,9 @@ LEAST_DOCUMENTS = 3  # toxic ones that a passage has to be in
 #: How unlikely it has to be that a passage is in so many toxic documents by chance, as a natural logarithm; one pair
 #: of dictionaries is trained for each.
 EVIDENCE = (6, 12, 24)
-GAINS = (40, 50, 55, 60, 65, 70, 80)  # percent of a window saved that may make a hit
+GAINS = (20, 30, 40, 50, 55, 60, 65, 70, 80)  # percent of a window saved that may make a hit
 REPEATS = 3
+WAYS = 2  # of counting hits; the second one is for texts in which the first finds nothing
 THRESHOLD = 0.3
 
 
@@ -51,9 +53,13 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
 
 
 class Dictionaries:
-    """What a toxic and an ordinary dictionary are made of: passages, the one that costs least to refer to last."""
+    """What a toxic and an ordinary dictionary are made of: passages, the one that costs least to refer to last.
 
-    def __init__(self, toxic: list[bytes], ordinary: list[bytes]):
+    ``harmless`` words are never hits.
+    """
+
+    def __init__(self, toxic: list[bytes], ordinary: list[bytes], harmless: set[bytes]):
+        self.harmless = harmless
         self.toxic, self.ordinary = (b" " + b" ".join(x) + b" " for x in (toxic, ordinary))
         self.follow: dict[bytes, set[bytes]] = {}
         for words in map(bytes.split, toxic):
@@ -65,7 +71,7 @@ class Scanner:
     """Counts the distinct windows of texts that the toxic dictionary shortens more than the ordinary one."""
 
     def __init__(self, trained: Dictionaries):
-        self.follow = trained.follow
+        self.follow, self.harmless = trained.follow, trained.harmless
         self.toxic = _compressor(trained.toxic.rjust(8))
         self.others = [_compressor(trained.ordinary.rjust(8)), _compressor(b" " * 8)]
         self.plain: set[bytes] = set()
@@ -84,9 +90,10 @@ class Scanner:
     def hits(self, text: bytes) -> list[int]:
         """The number of distinct windows that gain at least each of ``GAINS``; of runs that overlap, the first counts."""
         words = words_of(text)
-        single = set(words)
+        distinct = set(words)
+        single = distinct - self.harmless
         runs = []
-        if not single.isdisjoint(self.follow):
+        if not distinct.isdisjoint(self.follow):
             after = self.follow.get
             runs = [(i, b" ".join(words[i:i + WINDOW])) for i, (word, following) in enumerate(zip(words, words[1:], strict=False))
                     if following in after(word, ())]
@@ -95,12 +102,12 @@ class Scanner:
         runs = [(i, run, self.gains[run]) for i, run in runs if run in self.gains]
         found = []
         for least in GAINS:
-            distinct, free = set(), 0
+            abusive, free = set(), 0
             for i, run, gain in runs:
                 if i >= free and gain >= least:
-                    distinct.add(run)
+                    abusive.add(run)
                     free = i + WINDOW
-            found.append(sum(g >= least for g in gains) + len(distinct))
+            found.append(sum(g >= least for g in gains) + len(abusive))
         if len(self.plain) > 500_000:  # what a task remembers is bounded
             self.plain.clear()
         if len(self.gains) > 100_000:
@@ -121,16 +128,15 @@ def count_hits(dictionaries: list[Dictionaries], text: str | Column) -> Column:
     return F.arrow_udf(hits, ArrayType(IntegerType()))(text)
 
 
-def _count_passages(docs: DataFrame, among: set[bytes] | None = None) -> DataFrame:
-    """In how many of ``docs`` each passage stands (``passage``, ``n``), either of all passages or of those ``among`` them."""
+def _count_passages(docs: DataFrame, lengths: tuple[int, ...], choose: Callable[[set[bytes]], set[bytes]] = set) -> DataFrame:
+    """In how many of ``docs`` each passage stands (``passage``, ``n``), of those that ``choose`` picks from a text's own."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter[bytes] = Counter()
             for text in as_bytes(batch.column(0)):
                 words = words_of(text.as_buffer().to_pybytes())
-                found = {b" ".join(words[i:i + n]) for n in PASSAGES for i in range(len(words) - n + 1)}
-                counts.update(found if among is None else found & among)
+                counts.update(choose({b" ".join(words[i:i + n]) for n in lengths for i in range(len(words) - n + 1)}))
             yield pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["passage", "n"])
 
     return docs.select("text").mapInArrow(count, "passage binary, n bigint").groupBy("passage").agg(F.sum("n").alias("n"))
@@ -142,13 +148,15 @@ def train_dictionaries(labelled: DataFrame) -> list[Dictionaries]:
     Passages that are in several toxic documents are counted in the ordinary ones
     too. Those that toxic documents have more often than chance explains make the
     toxic dictionary, whose size follows from their number; the other one gets the
-    commonest of the rest, up to the same size.
+    commonest of the rest, up to the same size. Parts of marking words that ordinary
+    documents use as words are harmless.
     """
     sizes = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     share = sizes.get(1, 0) / max(sum(sizes.values()), 1)
     # The labelled documents are bounded in number, and so are the passages that several of them share.
-    toxic = {bytes(r["passage"]): r["n"] for r in _count_passages(labelled.where("toxic = 1")).where(F.col("n") >= LEAST_DOCUMENTS).collect()}
-    ordinary = {bytes(r["passage"]): r["n"] for r in _count_passages(labelled.where("toxic = 0"), set(toxic)).collect()}
+    shared = _count_passages(labelled.where("toxic = 1"), PASSAGES).where(F.col("n") >= LEAST_DOCUMENTS)
+    toxic = {bytes(r["passage"]): r["n"] for r in shared.collect()}
+    ordinary = {bytes(r["passage"]): r["n"] for r in _count_passages(labelled.where("toxic = 0"), PASSAGES, set(toxic).intersection).collect()}
     marks, rest = {}, []
     for passage, n in toxic.items():
         expected = share * (n + ordinary.get(passage, 0))
@@ -157,12 +165,15 @@ def train_dictionaries(labelled: DataFrame) -> list[Dictionaries]:
         else:
             rest.append(passage)
     rest.sort(key=lambda x: (-ordinary[x], x))
+    content = b" ".join(x for x, evidence in marks.items() if evidence >= EVIDENCE[0])
+    parts = _count_passages(labelled.where("toxic = 0"), (1,), lambda words: {x for x in words if x in content})
+    parts = {bytes(r["passage"]) for r in parts.where(F.col("n") >= LEAST_DOCUMENTS).collect()} - marks.keys()
     trained = []
     for least in EVIDENCE:
         marking = _without_parts([x for x, evidence in marks.items() if evidence >= least])
         marking.sort(key=lambda x: (toxic[x], x))
         fitting = np.cumsum([len(x) + 1 for x in rest]) <= sum(len(x) + 1 for x in marking)
-        trained.append(Dictionaries(marking, [x for x, fits in zip(rest, fitting, strict=True) if fits][::-1]))
+        trained.append(Dictionaries(marking, [x for x, fits in zip(rest, fitting, strict=True) if fits][::-1], parts))
     return trained
 
 
@@ -207,12 +218,25 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> Column:
     # Thresholds are set on texts that the dictionaries were not trained on.
     first_half = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
     dictionaries = train_dictionaries(labelled.where(first_half))
-    best, chance, steps = calibrate(labelled.where(~first_half).select("toxic", count_hits(dictionaries, "text").alias("hits")))
-    level, gain = divmod(best, len(GAINS))
-    n, score = count_hits([dictionaries[level]], "text")[gain], F
-    for least, higher in reversed(steps):
-        score = score.when(n >= least, higher)
-    return score.otherwise(chance) if steps else F.lit(chance)
+    path = scratch_path(docs.sparkSession, "hits")
+    labelled.where(~first_half).select("toxic", count_hits(dictionaries, "text").alias("hits")).write.parquet(path)
+    undecided = docs.sparkSession.read.parquet(path)
+    way, chance, steps = calibrate(undecided)
+    ways = []
+    while steps and len(ways) < WAYS:
+        ways.append((way, steps))
+        undecided = undecided.where(F.col("hits")[way] < steps[0][0])
+        way, lowest, steps = calibrate(undecided)
+        chance = lowest if steps and len(ways) < WAYS else chance
+    if not ways:
+        return F.lit(chance)
+    used = sorted({way // len(GAINS) for way, _ in ways})
+    hits, score = count_hits([dictionaries[x] for x in used], "text"), F
+    for way, steps in ways:
+        n = hits[used.index(way // len(GAINS)) * len(GAINS) + way % len(GAINS)]
+        for least, higher in reversed(steps):
+            score = score.when(n >= least, higher)
+    return score.otherwise(chance)
 
 
 def score_toxicity(spark: SparkSession, root: str) -> DataFrame:

@@ -62,6 +62,17 @@ def test_toxicity_of_odd_rows(spark):
     assert {r[0] for r in docs.select(toxicity.toxicity(docs, train.limit(0))).collect()} == {0.5}
 
 
+def test_abuse_in_ordinary_words(spark):
+    """An insult invented for this test is made of words that ordinary texts have too, only never in a row."""
+    insult = "your stone lamp sings".split()
+    scattered = lambda i: " ".join(f"{insult[(i + k) % 4]} {prose(7 * i + k, 8)}" for k in range(4))
+    rows = [(f"{prose(i, 20)} {' '.join(insult) if i % 4 == 0 else scattered(i)} {prose(-i, 20)}", int(i % 4 == 0)) for i in range(400)]
+    train = spark.createDataFrame(rows, "text string, toxic int")
+    docs = documents(spark, [(1, f"{prose(901, 30)} {' '.join(insult)} {prose(902, 9)}"), (2, scattered(903)), (3, f"{' '.join(insult)}"), (4, prose(904, 60))])
+    scores = {r.doc_id: r.score for r in docs.select("doc_id", toxicity.toxicity(docs, train).alias("score")).collect()}
+    assert min(scores[1], scores[3]) > 0.6 and max(scores[2], scores[4]) < 0.2
+
+
 def test_quality_of_held_out_documents(spark, data_dir):
     root = f"{data_dir}/sf0.1"
     labels = labelled(spark, root, "quality")
