@@ -111,9 +111,18 @@ def held_out(doc_id: str | Column = "doc_id") -> Column:
 
 
 def keep_languages(docs: DataFrame, model: LanguageModel, languages: list[str] | None = None) -> DataFrame:
-    """The rows of ``docs`` in one of ``languages``, by default in any; texts without a letter go."""
-    found = model.predict(docs.sparkSession, docs["text"])["lang"]
-    return docs.where(found.isin(languages) if languages else found != UNDECIDED)
+    """The rows of ``docs`` in one of ``languages``, by default in any; texts without a letter go.
+
+    Where ``lang`` is null it becomes the language found. A model without languages
+    keeps every text that has a letter and adds nothing.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # The generator keeps the prediction below the filter, so that each text is read once.
+    found = F.explode(F.array(model.predict(docs.sparkSession, "text")["lang"])).alias("language found")
+    kept = docs.select("*", found)
+    kept = kept.where(kept["language found"].isin(languages) if languages else kept["language found"] != UNDECIDED)
+    return kept.withColumn("lang", F.coalesce("lang", "language found")).drop("language found")
 
 
 def identify_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ can still reach the threshold. Windows are looked at in the texts that remain.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -75,9 +76,8 @@ class Templates:
         A template is left out where it only occurs inside another one that has all its words.
         """
         found = {t: self._spans(t, words) for t in self.matches(set(words))}
-        inside = lambda t, span: any(
-            self.sets[t] < self.sets[u] and low <= span[0] and span[1] <= high for u in found for low, high in found[u][0])
-        return {t: share for t, (spans, share) in found.items() if any(not inside(t, x) for x in spans)}
+        larger = {t: [found[u][0] for u in found if self.sets[t] < self.sets[u]] for t in found}
+        return {t: share for t, (spans, share) in found.items() if any(not any(_holds(x, *span) for x in larger[t]) for span in spans)}
 
     def _spans(self, t: int, words: list[bytes]) -> tuple[list[tuple[int, int]], float]:
         """The shortest runs of words that have enough of a template, and the largest share in a window."""
@@ -104,6 +104,12 @@ class Templates:
         return spans, most / len(self.sets[t])
 
 
+def _holds(spans: list[tuple[int, int]], first: int, last: int) -> bool:
+    """Whether one of the spans, whose starts and ends both rise, has all words from ``first`` to ``last``."""
+    at = bisect_right(spans, first, key=lambda x: x[0])
+    return at > 0 and last <= spans[at - 1][1]
+
+
 def word_frequencies(docs: DataFrame, words: frozenset[bytes]) -> dict[bytes, int]:
     """How many of all documents have each of the given words."""
 

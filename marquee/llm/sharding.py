@@ -2,7 +2,7 @@
 
 Copies of one text form a group and stay together. Groups are first gathered
 into a bounded number of lots by their hash; a group that is large by itself is
-a lot of its own, and one that would fill a good part of a shard is sliced.
+a lot of its own, and one that would overfill a shard is sliced.
 The lots, largest first, then go where the dot product of their load and the
 shard's remaining capacity is highest.
 """
@@ -19,7 +19,8 @@ from marquee.session import scratch_path
 from marquee.sources.tables import read_table
 
 SHARDS = 8
-LOTS = 4096
+LOTS = 4096  # or, where there are many shards, LOTS_PER_SHARD for each
+LOTS_PER_SHARD = 64
 SLOT_ROWS = 20_000
 LOADS = ("size", "words", "rows")
 #: A run between blanks; in scripts that put none between words, every character.
@@ -44,11 +45,11 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes and one more), ``words``,
     ``text_crc32``, ``shard`` and ``slot``, one row per row. Copies of a text
-    share a shard unless together they hold over half a shard's capacity. A null
+    share a shard unless together they hold more than a shard's capacity. A null
     text has no bytes and counts as empty. Repeated ids are dealt like any other
     rows. An empty table gives no rows.
     """
-    spark = docs.sparkSession
+    spark, lots = docs.sparkSession, max(LOTS, LOTS_PER_SHARD * shards)
     text = F.coalesce("text", F.lit(""))
     path = scratch_path(spark, "loads")
     docs.select(
@@ -63,23 +64,23 @@ def shard(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     groups = rows.groupBy("copies").agg(F.sum("size").alias("size"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows"))
     share = F.greatest(*(F.col(k) / t for k, t in zip(LOADS, total, strict=True)))
     groups = groups.select("*", share.alias("share"))
-    # At most 3 * LOTS groups can reach this share of one of the three totals.
-    large = groups.where(F.col("share") >= 1 / LOTS).orderBy("copies").toPandas()
+    # At most 3 * lots groups can reach this share of one of the three totals.
+    large = groups.where(F.col("share") >= 1 / lots).orderBy("copies").toPandas()
     small = (
-        groups.where(F.col("share") < 1 / LOTS).groupBy(F.pmod("copies", F.lit(LOTS)).alias("lot"))
+        groups.where(F.col("share") < 1 / lots).groupBy(F.pmod("copies", F.lit(lots)).alias("lot"))
         .agg(*(F.sum(k).alias(k) for k in LOADS)).orderBy("lot").toPandas()
     )
     slices = np.maximum(1, np.ceil(large["share"].to_numpy(float) * shards * 2)).astype(int)
     slices[slices <= 2] = 1  # at most one capacity: it fits as a whole
-    first = LOTS + np.cumsum(slices) - slices
-    lots = np.concatenate([small["lot"].to_numpy(np.int64), np.arange(LOTS, LOTS + slices.sum())])
+    first = lots + np.cumsum(slices) - slices
+    numbers = np.concatenate([small["lot"].to_numpy(np.int64), np.arange(lots, lots + slices.sum())])
     loads = np.concatenate([small[list(LOADS)].to_numpy(float), np.repeat(large[list(LOADS)].to_numpy(float) / slices[:, None], slices, axis=0)])
     placed = place_lots(loads / np.array(total, float), shards)
 
     own = spark.createDataFrame(list(zip(large["copies"].tolist(), first.tolist(), slices.tolist(), strict=True)),
                                 "copies bigint, first bigint, slices bigint")
-    homes = spark.createDataFrame(list(zip(lots.tolist(), placed.tolist(), strict=True)), "lot bigint, shard int")
-    lot = F.coalesce(F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("slices")), F.pmod("copies", F.lit(LOTS)))
+    homes = spark.createDataFrame(list(zip(numbers.tolist(), placed.tolist(), strict=True)), "lot bigint, shard int")
+    lot = F.coalesce(F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("slices")), F.pmod("copies", F.lit(lots)))
     dealt = (
         rows.join(F.broadcast(own), "copies", "left").withColumn("lot", lot)
         .join(F.broadcast(homes), "lot").select("doc_id", "size", "words", "text_crc32", "shard")

@@ -65,5 +65,14 @@ def test_wrapped_and_scattered_notices(spark):
     assert found == {1: "mit", 2: "bsd", 3: "cc-by,cc-by-4.0,cc-by-sa-4.0", 4: "", 5: "cc-by,cc-by-sa-4.0", 6: "apache-2.0"}
 
 
+def test_many_notices_in_one_text(spark):
+    """An inventory that names a licence on each of 100,000 lines, one of them another one."""
+    lines = ["Licensed under CC BY-SA 4.0"] * 100_000
+    lines[70_000] = "Licensed under CC BY 4.0"
+    docs = documents(spark, [(1, "\n".join(lines)), (2, "\n".join(lines[:60_000]))])
+    found = {r.doc_id: (r.labels, r.n_base) for r in license_scan.scan(docs).select("doc_id", "licence.*").collect()}
+    assert found == {1: ("cc-by,cc-by-4.0,cc-by-sa-4.0", 100_000), 2: ("cc-by,cc-by-sa-4.0", 60_000)}
+
+
 def test_no_rows(spark):
     assert license_scan.scan(documents(spark, [])).count() == 0

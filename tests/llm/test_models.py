@@ -33,10 +33,21 @@ def test_languages_of_odd_rows(spark):
         assert (r.found.lang != "und") == lettered and 0 <= r.found.score <= 1
     kept = language.keep_languages(docs, model)
     assert kept.columns == docs.columns and kept.count() == sum(any(c.isalpha() for c in t or "") for _, t in odd_rows())
+    assert kept.where("lang is null").count() == 0
     empty = documents(spark, [])
     nothing = language.LanguageModel.fit(empty)
     assert {r[0].lang for r in docs.select(nothing.predict(spark, "text")).collect()} == {"und"}
     assert language.keep_languages(empty, model).count() == 0
+    assert language.keep_languages(docs, nothing).count() == kept.count()
+
+
+def test_unwanted_languages_go(spark):
+    """Two invented languages with letters of their own; the unlabelled texts are told apart by the model."""
+    other = lambda i: prose(i, 40).translate(str.maketrans("aeiourl", "oouuapb"))
+    rows = [(i, (other if i % 2 else lambda n: prose(n, 40))(i), [None, "xa", "xb"][(i > 9) * (1 + i % 2)]) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = language.keep_languages(docs, language.LanguageModel.fit(docs), ["xa"]).collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 40, 2)) and {r.lang for r in kept} == {"xa"}
 
 
 def test_toxicity_of_held_out_documents(spark, data_dir):
