@@ -16,7 +16,7 @@ from marquee.sources.tables import read_table
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; those without a letter go."""
+    """Documents in a language that the labelled ones teach, named where it was missing; those without a letter go."""
     return language.keep_languages(docs, language.LanguageModel.fit(docs))
 
 
