@@ -165,9 +165,9 @@ def train_dictionaries(labelled: DataFrame) -> list[Dictionaries]:
         else:
             rest.append(passage)
     rest.sort(key=lambda x: (-ordinary[x], x))
-    content = b" ".join(x for x, evidence in marks.items() if evidence >= EVIDENCE[0])
-    parts = _count_passages(labelled.where("toxic = 0"), (1,), lambda words: {x for x in words if x in content})
-    parts = {bytes(r["passage"]) for r in parts.where(F.col("n") >= LEAST_DOCUMENTS).collect()} - marks.keys()
+    content = b" ".join({word for x, evidence in marks.items() if evidence >= EVIDENCE[0] for word in x.split()})
+    words = _count_passages(labelled.where("toxic = 0"), (1,)).where(F.col("n") >= LEAST_DOCUMENTS)
+    parts = {bytes(r["passage"]) for r in words.where(F.contains(F.lit(content), "passage")).collect()} - marks.keys()
     trained = []
     for least in EVIDENCE:
         marking = _without_parts([x for x, evidence in marks.items() if evidence >= least])
