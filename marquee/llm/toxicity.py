@@ -166,8 +166,9 @@ def train_dictionaries(labelled: DataFrame) -> list[Dictionaries]:
             rest.append(passage)
     rest.sort(key=lambda x: (-ordinary[x], x))
     content = b" ".join({word for x, evidence in marks.items() if evidence >= EVIDENCE[0] for word in x.split()})
-    words = _count_passages(labelled.where("toxic = 0"), (1,)).where(F.col("n") >= LEAST_DOCUMENTS)
-    parts = {bytes(r["passage"]) for r in words.where(F.contains(F.lit(content), "passage")).collect()} - marks.keys()
+    # One condition on both columns is checked after counting, so once per distinct word.
+    inside = F.when(F.col("n") >= LEAST_DOCUMENTS, F.contains(F.lit(content), "passage"))
+    parts = {bytes(r["passage"]) for r in _count_passages(labelled.where("toxic = 0"), (1,)).where(inside).collect()} - marks.keys()
     trained = []
     for least in EVIDENCE:
         marking = _without_parts([x for x, evidence in marks.items() if evidence >= least])
