@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from marquee.plans import feeds, films, monthly
@@ -34,6 +36,11 @@ def test_competition_features_pair_free(spark, small_root):
         assert op not in text
 
 
+def test_competition_features_do_not_shuffle_a_row_per_film_and_rival_cluster(spark, small_root):
+    text = plan_text(films.competition_features(spark, small_root))
+    assert not re.search(r"hashpartitioning\(movie_name#\d+, cluster#", text)
+
+
 def test_validity_filter_reaches_the_scan(spark, small_root):
     text = plan_text(monthly.film_month(spark, small_root))
     assert "PushedFilters: [IsNotNull(total_box), IsNotNull(online_box)" in text
