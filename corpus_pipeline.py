@@ -2,7 +2,8 @@
 
 Every stage is a function of (session, documents so far, folder of stored
 tables). Its result is written as Parquet and read again as the documents of the
-next one. All stages but the last return the columns of ``documents``.
+next one. All stages but the last return the columns of ``documents``. Those that
+hand texts to Python set the session to small batches.
 """
 
 from __future__ import annotations
@@ -11,22 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marquee.llm import decontaminate, exact_dedup, language, near_dedup, packing
 from marquee.llm.tokens import vocabulary_path
-from marquee.session import scratch_path
+from marquee.session import scratch_path, small_batches
 from marquee.sources.tables import read_table
 
 
 def language_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach, named where it was missing; those without a letter go."""
+    small_batches(spark)
     return language.keep_languages(docs, language.LanguageModel.fit(docs))
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, the document with the largest id."""
+    small_batches(spark)
     return exact_dedup.keep_one(docs)
 
 
 def near_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are nearly the same, the document with the smallest id."""
+    small_batches(spark)
     return near_dedup.keep_one(docs)
 
 
@@ -37,6 +41,7 @@ def benchmark_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 1024 tokens, with their token ids."""
+    small_batches(spark)
     return packing.pack(docs, vocabulary_path())
 
 

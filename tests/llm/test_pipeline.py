@@ -33,3 +33,18 @@ def test_no_rows(spark):
     documents(spark, []).write.parquet(f"{root}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{root}/benchmark.parquet")
     assert corpus_pipeline.run(spark, root).count() == 0
+
+
+def test_small_batches(spark):
+    session, key = spark.newSession(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    docs = documents(session, [(i, prose(i, 20)) for i in range(3)])
+    for name, stage in corpus_pipeline.STAGES:
+        if name == "benchmark passages":  # no Python
+            continue
+        session.conf.set(key, "10000")
+        stage(session, docs, "")
+        rows = session.range(0, 3000, 1, 1).mapInArrow(lambda batches: (x.slice(0, 1) for x in batches), "id bigint")
+        assert rows.count() == 3, name
+    session.conf.set(key, "10")
+    corpus_pipeline.exact_stage(session, docs, "")
+    assert session.conf.get(key) == "10"
