@@ -13,21 +13,25 @@ from __future__ import annotations
 import ctypes
 import os
 import re
+import string
 import threading
 from array import array
-from itertools import compress, islice
+from itertools import chain, compress, islice
 from operator import not_
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 END_ID = 0  # closes every document
 VOCABULARY = "byte_bpe_50k.json"
 MAX_PIECES = 800_000  # distinct pieces that a task remembers, about 170 MB
 KEPT_PIECES = 600_000  # and those that its Python worker keeps for the next task
 IDLE_SECONDS = 3.0  # after which a worker without a next task forgets them all
-GROUP_LETTERS = 500_000  # texts whose new pieces are encoded together; a longer text is a group of its own
+GROUP_LETTERS = 2_000_000  # texts whose new pieces are encoded together; a longer text is a group of its own
 _PIECES = re.compile(r"\s*\S+|\s+")
 _WHOLE = re.compile(r"<\||[\x1c-\x1f]")
+_STOPS = string.punctuation.replace("'", "")  # an apostrophe may begin an ending such as 's
 _UNEVEN = re.compile(r"[^\S\n]|(?<=.)\n|^\n?$|<\||[\x1c-\x1f]", re.DOTALL)
 #: Byte-level vocabularies write each byte as a character: visible ones as themselves, the others as those from 256 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -69,7 +73,6 @@ class Encoder:
         self.path = path
         self.known: dict[str, bytes | None] = {}
         self.end = array("I", [END_ID]).tobytes()
-        self.stops = dict(zip(",.", self._ids([",", "."]), strict=True))
         self.line_break = self.library.encode("\n", add_special_tokens=False).ids
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -80,7 +83,7 @@ class Encoder:
 
         ``letters`` says that they have nothing but letters.
         """
-        lines, ids = ["\n".join([_piece(x) for x in keys[i:i + 256]]) + "\n" for i in range(0, len(keys), 256)], array("I")
+        lines, ids = [" " + "\n ".join(keys[i:i + 256]) + "\n" for i in range(0, len(keys), 256)], array("I")
         library = self.library
         if letters:
             library = self.merger
@@ -100,32 +103,37 @@ class Encoder:
         if _ANY_UNEVEN.search(f" {' '.join(new)} "):
             known.update(dict.fromkeys(x for x in new if x[:1] != "\0" and _UNEVEN.search(x)))
             new = new.difference(known)
-        # A comma or full stop after a letter is a token of its own, and most words also occur without it.
-        closed = [x for x in new if x[-1] in self.stops and x[-2:-1].isalpha() and x[0] not in "\0\n"]
-        words = {x for x in new if x[0] not in "\0\n"}.difference(closed)
-        words = list(words.union(x[:-1] for x in closed).difference(known))
-        for letters in (True, False):
-            own = [x for x in words if x.isalpha() is letters]
+        # Punctuation after a letter has tokens of its own, and most words also occur without it.
+        ends = {x: len(x.rstrip(_STOPS)) for x in new if x[-1] in _STOPS and x[0] not in "\0\n"}
+        closed = [(x, x[:n], "\0" + x[n:]) for x, n in ends.items() if n and x[n - 1].isalpha()]
+        words = {x for x in new if x[0] not in "\0\n"}.difference(x for x, _, _ in closed)
+        words = list(words.union(word for _, word, _ in closed).difference(known))
+        plain = list(map(str.isalpha, words))
+        for letters, chosen in ((True, plain), (False, map(not_, plain))):
+            own = list(compress(words, chosen))
             known.update(zip(own, self._words(own, letters), strict=True))
-        known.update((x, known[x[:-1]] + self.stops[x[-1]]) for x in closed)
-        others = [x for x in new if x[0] in "\0\n"]
+        others = list({x for x in new if x[0] in "\0\n"}.union(stop for _, _, stop in closed).difference(known))
         known.update(zip(others, self._ids([_piece(x) for x in others]), strict=True))
+        known.update((x, known[word] + known[stop]) for x, word, stop in closed)
 
-    def _look_up(self, lists: list[list[str]]) -> list[bytes | None]:
-        """The ids of texts cut into pieces, of which the new ones are encoded together; None where one is to be cut otherwise."""
-        found, new = [list(map(self.known.get, keys)) for keys in lists], set()
-        for keys, ids in zip(lists, found, strict=True):
-            new.update(compress(keys, map(not_, ids)))
-        new = new.difference(self.known)
+    def _look_up(self, pieces: pa.Array, counts: list[int]) -> list[bytes | None]:
+        """The ids of texts of ``counts`` pieces each; None for a text with a piece that is to be cut otherwise.
+
+        Each distinct piece is looked up once, and the new ones are encoded together.
+        """
+        distinct = pieces.dictionary_encode()
+        keys = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, keys))
+        new = set(compress(keys, map(not_, ids))).difference(self.known)
         if new:
             self._learn(new)
-        known, done = self.known.get, []
-        for keys, ids in zip(lists, found, strict=True):
-            try:
-                done.append(b"".join([x or known(k) for k, x in zip(keys, ids, strict=True)]))
-            except TypeError:  # one of them is None
-                done.append(None)
-        return done
+        known = self.known.get
+        found = pa.array([x or known(k) for k, x in zip(keys, ids, strict=True)], pa.large_binary()).take(distinct.indices)
+        ends = np.cumsum(counts)
+        missing = np.append(0, np.cumsum(found.is_null().to_numpy(zero_copy_only=False)))[np.append(0, ends)]
+        places = np.frombuffer(found.buffers()[1], np.int64)[np.append(0, ends)].tolist()
+        data = memoryview(found.buffers()[2] or b"")
+        return [None if lost else bytes(data[a:b]) for a, b, lost in zip(places, places[1:], np.diff(missing).tolist(), strict=False)]
 
     def rest(self) -> None:
         """Forget all but the pieces met first; called at the end of a task. If no other follows soon, all memory is given back."""
@@ -155,21 +163,23 @@ class Encoder:
                 done[i] = self._ids([text])[0] + self.end
             elif text:
                 # One blank or line break between words is by far the most common, and quick to cut at.
-                keys = text.replace("\n", " \n").split(" ")
-                if keys[0]:
-                    keys[0] = "\0" + keys[0]
+                spaced = text.replace("\n", " \n")
+                cut[i] = spaced[1:] if spaced[0] == " " else "\0" + spaced
+        if cut:
+            pieces = pc.split_pattern(pa.array([" ".join(cut.values())], pa.large_string()), " ").values
+            found = self._look_up(pieces, [x.count(" ") + 1 for x in cut.values()])
+            for (i, spaced), ids in zip(cut.items(), found, strict=True):
+                first = spaced.partition(" ")[0]
+                if ids is not None and not _WHOLE.search(first) and not (first[0] == "\0" and _UNEVEN.search(first, 1)):
+                    done[i] = ids + self.end
+                elif _WHOLE.search(texts[i]):
+                    done[i] = self._ids([texts[i]])[0] + self.end
                 else:
-                    del keys[0]
-                cut[i] = keys
-        for (i, keys), ids in zip(cut.items(), self._look_up(list(cut.values())), strict=True):
-            if ids is not None and not _WHOLE.search(keys[0]) and not (keys[0][0] == "\0" and _UNEVEN.search(keys[0], 1)):
+                    uneven[i] = [_key(x) for x in _PIECES.findall(texts[i])]
+        if uneven:
+            pieces = pa.array(chain.from_iterable(uneven.values()), pa.large_string())
+            for i, ids in zip(uneven, self._look_up(pieces, list(map(len, uneven.values()))), strict=True):
                 done[i] = ids + self.end
-            elif _WHOLE.search(texts[i]):
-                done[i] = self._ids([texts[i]])[0] + self.end
-            else:
-                uneven[i] = [_key(x) for x in _PIECES.findall(texts[i])]
-        for i, ids in zip(uneven, self._look_up(list(uneven.values())), strict=True):
-            done[i] = ids + self.end
         return done
 
 

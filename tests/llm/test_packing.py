@@ -29,6 +29,27 @@ def test_encoder_equals_the_library(medium_root, spark):
         assert ids == encoded(text) == encoder.encode([text])[0], repr(text)[:80]
 
 
+def test_encoder_looks_up_each_distinct_piece_once():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *args):
+            self.asked += 1
+            return super().get(*args)
+
+    encoder, text = Encoder(vocabulary_path()), "the same words again & again!! " * 500
+    encoder.encode([text])
+    encoder.known = Counted(encoder.known)
+    assert encoder.encode([text] * 20) == [encoded(text)] * 20
+    assert encoder.known.asked < 50
+
+
+def test_encoder_cuts_off_punctuation():
+    encoder = Encoder(vocabulary_path())
+    texts = ["so what?!? she's 'here', isn't' a_b_ x'. é## 12.. |<| ...", "what... here### she; so_ é,, x&'s"]
+    assert encoder.encode(texts) == [encoded(t) for t in texts]
+
+
 def test_encoder_forgets(monkeypatch):
     monkeypatch.setattr(tokens, "MAX_PIECES", 300)
     encoder, texts = Encoder(vocabulary_path()), [prose(i, 200) for i in range(30)]
