@@ -16,6 +16,9 @@ from marquee.sources.feeds import FEED_SCHEMA, read_film_feed, without_nan
     ('{"a": NaN, "b, NaN, c": "x, NaN, y"}', '{"a": null, "b, NaN, c": "x, NaN, y"}'),
     (r'["\" NaN", NaN, "\\", NaN]', r'["\" NaN", null, "\\", null]'),
     ("", ""), (None, None), ('["BaNaNa"]', '["BaNaNa"]'),
+    ('["' + "\\" * 100 + '", NaN]', '["' + "\\" * 100 + '", null]'),
+    ('["' + 'x"'.rjust(200_000) + ", NaN" * 50_000 + "]", '["' + 'x"'.rjust(200_000) + ", null" * 50_000 + "]"),
+    ('[NaN, "NaN', '[null, "NaN'),
 ])
 def test_only_bare_nan_becomes_null(spark, text, want):
     assert spark.createDataFrame([(text,)], "v string").select(without_nan(F.col("v"))).first()[0] == want
