stream_late_rows: take a batch's years from its log

Symptom: The film stream job reads and sums up the rows of every batch twice.
Evidence: The years to restate were asked of the batch's monthly sums, which are not kept; two stages read and summed the parsed lines again for them, 25 of 210 CPU seconds in Spark's event log over 0.02 GB of feed.
Fix: The years are read from the months that the batch has just written to its log.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1331 -> 1191 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 16.16 -> 11.23 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 7116 -> 4982 s, shuffle 8.23 -> 8.23 GB, spill 0.20 -> 0.15 GB, read 77.66 -> 54.58 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 538 -> 538 MB; with hot keys, at 1 GB of input CPU 1487 -> 1037 s, shuffle 1.34 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 16.15 -> 11.23 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -108,7 +108,9 @@ class FilmBatchWriter:
         replace_partitions(quarantine.withColumn("batch_id", F.lit(batch_id)), self.path("quarantine"), ["batch_id"])
         partials = with_year(film_month_partials(rollups.valid_sales(rows))).withColumn("batch_id", F.lit(batch_id))
         replace_partitions(partials, self.path("_film_month_log"), [PARTITION, "batch_id"])
-        years = touched_years(partials)
+        # The months just written tell the years; asking ``partials`` again would sum up the whole batch once more.
+        logged = spark.read.schema(partials.schema).parquet(self.path("_film_month_log"))
+        years = touched_years(with_year(logged.where(F.col("batch_id") == batch_id)))
         if not years:
             return
         log = spark.read.parquet(self.path("_film_month_log")).where(year_filter(years))

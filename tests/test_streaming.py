@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators import cumulative, rollups
 from marquee.sources.feeds import feed_stream, read_area_feed, read_film_feed
+from marquee.streaming import film_job
 from marquee.streaming.area_job import run_area_stream
 from marquee.streaming.film_job import FilmBatchWriter, read_film_tables, run_film_stream
 from marquee.streaming.running_totals import current_totals, run_running_totals
@@ -145,6 +146,26 @@ def test_late_row_that_empties_a_year(spark, workdir):
     assert tables["actor_box"].count() == tables["type_box"].count() == 0
 
 
+def test_years_of_a_batch_come_from_its_log(spark, workdir, monkeypatch):
+    """Also for made-up batches without a valid row and with a missing day; the batch isn't summed up again."""
+    found = []
+
+    def years_and_plan(partials):
+        found.append((years := touched_years(partials), partials._jdf.queryExecution().optimizedPlan().toString()))
+        return years
+
+    touched_years = film_job.touched_years
+    monkeypatch.setattr(film_job, "touched_years", years_and_plan)
+    writer = FilmBatchWriter(f"{workdir}/out")
+    writer(all_records(spark, [("film/none.json", 0, ["not json", json.dumps([film("2017-01-01", "A", 1, 2)])])]), 0)
+    days = [film("2018-03-05", "A", 10, 5), film("2019-03-05", "A", 20, 5), film(None, "B", 3, 1)]
+    writer(all_records(spark, [("film/days.json", 1, [json.dumps(days)])]), 1)
+    writer(all_records(spark, [("film/late.json", 2, [json.dumps(days[:1])])]), 2)
+    assert [years for years, _ in found] == [[], ["2018", "2019", None], ["2018"]]
+    assert not any("Aggregate" in plan or "InMemoryRelation" in plan for _, plan in found)
+    assert read_film_tables(spark, f"{workdir}/out")["total_box"].where("month = '2018-03'").first().total_month_box == 20
+
+
 def test_large_batch_is_written_by_several_tasks(spark, workdir):
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
